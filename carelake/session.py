@@ -8,10 +8,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "carelake") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "carelake",
+                  checkpoint: str | None = None) -> SparkSession:
     """A session tuned for these jobs: UTC wall clock, adaptive execution, Arrow transfer, no UI."""
+    builder = SparkSession.builder
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -34,15 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     When the session names none -- a local test run -- a fresh folder under the
-    system temp directory is created and registered, never reused between runs.
+    system temp directory is registered as the context's checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="carelake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carelake-ckpt-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 
