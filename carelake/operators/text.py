@@ -28,7 +28,7 @@ from carelake.operators.text_lexicons import (
     RISK_TERMS,
     SECTION_HEADINGS,
 )
-from carelake.session import work_dir
+from carelake.session import ship_package, work_dir
 from carelake.sources.tables import Tables, once
 
 FLAGS = "(?iU)"  # ignore case, Unicode word classes (as in Python's re on text)
@@ -256,6 +256,7 @@ def summarize(notes: DataFrame, n: int = 5, max_features: int = 1000) -> DataFra
     function over the notes' partitions. Notes with at most ``n`` sentences
     come back whole.
     """
+    ship_package(notes.sparkSession)
     stop = frozenset(StopWordsRemover.loadDefaultStopWords("english"))
     scorer = _summarizer(n, max_features, stop)
     base = _notes(notes)
