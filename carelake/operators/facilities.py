@@ -261,7 +261,7 @@ def ed_throughput(visits: DataFrame, top_hours: int = 3) -> DataFrame:
                        pct(F.col("visits"), total, None).alias("share_pct"),
                        pct("r72", "visits", None).alias("return_72h_rate_pct"))
     top = rows.where(F.col("section") == "hour").withColumn(
-        "rk", F.row_number().over(Window.orderBy(F.col("visits").desc(), F.col("group_value").cast("int").asc_nulls_last()))
+        "rk", F.row_number().over(Window.orderBy(F.col("visits").desc(), F.col("group_value").try_cast("int").asc_nulls_last()))
     ).where(F.col("rk") <= top_hours).drop("rk").withColumn("section", F.lit("top_hour"))
     return rows.unionByName(top)
 

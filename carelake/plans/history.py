@@ -36,8 +36,8 @@ def scd2(feed: DataFrame, tracked=TRACKED, history: DataFrame | None = None) ->
     v = opens.select("patient_id", *tracked, F.col("updated_at").alias("scd_valid_from"),
                      F.row_number().over(w).cast("int").alias("scd_version"),
                      F.lead("updated_at").over(w).alias("scd_valid_to"))
-    return v.select(*[c for c in HISTORY_COLUMNS if c != "scd_is_current"],
-                    F.col("scd_valid_to").isNull().alias("scd_is_current")).select(*HISTORY_COLUMNS)
+    cols = ["patient_id", *tracked, "scd_version", "scd_valid_from", "scd_valid_to"]
+    return v.select(*cols, F.col("scd_valid_to").isNull().alias("scd_is_current"))
 
 
 def run_patient_history_scd2(spark: SparkSession, root: str) -> DataFrame:
