@@ -204,3 +204,26 @@ def test_scd2_versions_and_idempotence(spark):
     assert [x.scd_version for x in r] == [1, 2, 3] and [x.scd_is_current for x in r] == [False, False, True]
     again = scd2(feed, ["address_state", "last_name"], history=hist)
     assert again.exceptAll(hist).count() == 0 and hist.exceptAll(again).count() == 0
+
+
+def test_dbscan_matches_brute_force(spark):
+    import numpy as np
+
+    from carelake.operators.prep import dbscan
+
+    rng = np.random.default_rng(3)  # made-up points: three blobs and scattered noise in six dimensions
+    pts = np.vstack([rng.normal(c, 0.3, size=(25, 6)) for c in (0.0, 4.0, 8.0)] + [rng.uniform(-6, 14, size=(15, 6))])
+    ids = [f"P{i:03d}" for i in range(len(pts))]
+    cols = [f"x{j}" for j in range(6)]
+    df = spark.createDataFrame([(ids[i], *map(float, pts[i])) for i in range(len(pts))], "patient_id string, " +
+                               ", ".join(f"{c} double" for c in cols))
+    got = {r.patient_id: (r.cluster, r.is_core) for r in dbscan(df, cols, eps=1.5, min_pts=5).collect()}
+    near = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1) <= 1.5 ** 2
+    core = near.sum(1) >= 5
+    assert all(got[ids[i]][1] == bool(core[i]) for i in range(len(pts)))
+    noise = {ids[i] for i in range(len(pts)) if not core[i] and not (near[i] & core).any()}
+    assert noise == {k for k, v in got.items() if v[0] == -1}
+    for i in range(len(pts)):
+        for j in range(len(pts)):
+            if core[i] and core[j] and near[i, j]:
+                assert got[ids[i]][0] == got[ids[j]][0]
