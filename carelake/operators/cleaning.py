@@ -280,3 +280,24 @@ def run_critical_lab_alerts(spark: SparkSession, root: str) -> DataFrame:
 def run_retention_flags(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return retention_flags({name: t.get(name) for name, _, _ in RETENTION_DEFAULTS})
+
+
+CRITICAL_LAB_ALERTS_SQL = """
+SELECT result_id, patient_id, hospital_id, test_name, result_numeric, unit, abnormal_flag, collection_datetime,
+       resulted_datetime, (epoch_us(TIMESTAMP '2024-12-31 00:00:00') - epoch_us(resulted_datetime)) / 3600000000.0
+       AS hours_since_result,
+       CASE WHEN test_name = 'Potassium' AND result_numeric > 6.5 THEN 'Critical Hyperkalemia'
+            WHEN test_name = 'Potassium' AND result_numeric < 2.5 THEN 'Critical Hypokalemia'
+            WHEN test_name = 'Sodium' AND result_numeric > 160 THEN 'Critical Hypernatremia'
+            WHEN test_name = 'Sodium' AND result_numeric < 120 THEN 'Critical Hyponatremia'
+            WHEN test_name = 'Glucose' AND result_numeric > 500 THEN 'Critical Hyperglycemia'
+            WHEN test_name = 'Glucose' AND result_numeric < 40 THEN 'Critical Hypoglycemia'
+            WHEN test_name = 'Troponin I' AND result_numeric > 2.0 THEN 'Elevated Troponin - STEMI Risk'
+            WHEN test_name = 'INR' AND result_numeric > 5.0 THEN 'Critical Coagulopathy'
+            WHEN test_name = 'Hemoglobin' AND result_numeric < 7.0 THEN 'Critical Anemia'
+            WHEN test_name = 'Platelets' AND result_numeric < 50 THEN 'Critical Thrombocytopenia'
+            ELSE 'Other Critical Value' END AS critical_reason
+FROM lab_results
+WHERE critical_flag AND result_status IN ('Final', 'Preliminary')
+  AND resulted_datetime BETWEEN TIMESTAMP '2024-12-30 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'
+"""

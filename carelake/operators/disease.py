@@ -347,3 +347,30 @@ def run_disease_surveillance(spark: SparkSession, root: str) -> DataFrame:
 
 def run_population_health(spark: SparkSession, root: str) -> DataFrame:
     return population_health(Tables(spark, root).admissions)
+
+
+POPULATION_HEALTH_SQL = """
+WITH a AS (
+  SELECT DISTINCT admission_id,
+         CASE drg_code WHEN '871' THEN 'Sepsis' WHEN '291' THEN 'Heart failure' WHEN '194' THEN 'Pneumonia'
+                       WHEN '470' THEN 'Joint replacement' WHEN '392' THEN 'GI disorders' WHEN '683' THEN 'Renal failure'
+                       ELSE 'Other' END AS condition,
+         CASE WHEN discharge_status IN ('Expired', 'Dead', 'Deceased') THEN 1 ELSE 0 END AS dead, admit_date,
+         FLOOR((epoch_us(discharge_date) - epoch_us(admit_date)) / 86400000000.0) AS los
+  FROM admissions)
+SELECT condition, CAST(NULL AS DATE) AS week, CAST(COUNT(*) AS BIGINT) AS cases, SUM(dead) * 100.0 / COUNT(*) AS critical_rate_pct,
+       AVG(los) AS avg_los FROM a GROUP BY condition
+UNION ALL
+SELECT condition, CAST(date_trunc('week', admit_date) AS DATE), CAST(COUNT(*) AS BIGINT), NULL, NULL FROM a GROUP BY 1, 2
+"""
+
+DISEASE_HOTSPOTS_SQL = f"""
+WITH p AS (SELECT patient_id, upper(substr(trim(address_state), 1, 1)) || lower(substr(trim(address_state), 2)) AS st
+           FROM ({SQL_LATEST_PATIENT})),
+d AS (SELECT DISTINCT patient_id, disease_name FROM diagnoses WHERE chronic_flag AND disease_name IN
+      ('Essential Hypertension', 'Type 2 Diabetes Mellitus', 'Heart Failure, Unspecified', 'COPD with Exacerbation')),
+g AS (SELECT p.st, d.disease_name, COUNT(*) AS n FROM d JOIN p ON d.patient_id = p.patient_id GROUP BY 1, 2),
+r AS (SELECT st, COUNT(*) AS reg FROM p GROUP BY 1)
+SELECT g.st AS address_state, disease_name, CAST(n AS BIGINT) AS patient_count, {sql_pct('n', 'reg')} AS state_prevalence_pct
+FROM g JOIN r ON g.st IS NOT DISTINCT FROM r.st
+"""

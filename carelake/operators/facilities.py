@@ -328,3 +328,18 @@ def run_ed_triage_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ed_throughput(spark: SparkSession, root: str) -> DataFrame:
     return ed_throughput(Tables(spark, root).emergency_visits)
+
+
+WARD_CAPACITY_SQL = """
+WITH b AS (SELECT *, CAST(trunc((epoch_us(cleaning_end) - epoch_us(cleaning_start)) / 60000000.0) AS BIGINT) AS cm,
+                  (epoch_us(occupancy_end) - epoch_us(occupancy_start)) / 3600000000.0 AS hrs FROM bed_utilization)
+SELECT ward, CAST(COUNT(*) FILTER (WHERE occupancy_status = 'Occupied') AS BIGINT) AS occupied,
+       CAST(COUNT(*) FILTER (WHERE occupancy_status = 'Available') AS BIGINT) AS available,
+       CAST(COUNT(*) FILTER (WHERE occupancy_status = 'Housekeeping') AS BIGINT) AS housekeeping,
+       CAST(COUNT(*) FILTER (WHERE occupancy_status = 'Maintenance') AS BIGINT) AS maintenance,
+       CAST(COUNT(*) FILTER (WHERE occupancy_status = 'Blocked') AS BIGINT) AS blocked, CAST(COUNT(*) AS BIGINT) AS total,
+       COUNT(*) FILTER (WHERE occupancy_status = 'Occupied') * 100.0 / COUNT(*) AS occupancy_pct,
+       AVG(cm) AS avg_cleaning, quantile_cont(cm, 0.5) AS median_cleaning, CAST(MAX(cm) AS INTEGER) AS max_cleaning,
+       AVG(hrs) AS avg_hours_occupied, quantile_cont(hrs, 0.5) AS median_hours_occupied
+FROM b GROUP BY ward
+"""

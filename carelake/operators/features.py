@@ -331,3 +331,10 @@ def run_label_encode_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stratified_split(spark: SparkSession, root: str) -> DataFrame:
     return stratified_split(_readmission(spark, root))
+
+
+LOS_FEATURES_SQL = """
+SELECT DISTINCT admission_id, admission_type, ward, icu_hours, surgery_performed, CAST(actual_cost AS DOUBLE) AS actual_cost,
+       drg_code, LEAST(GREATEST((epoch_us(discharge_date) - epoch_us(admit_date)) / 86400000000.0, 0.5), 90.0) AS los_target
+FROM admissions WHERE discharge_date IS NOT NULL
+"""

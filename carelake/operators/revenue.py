@@ -425,3 +425,32 @@ def run_denial_summary(spark: SparkSession, root: str) -> DataFrame:
 def run_financial_kpis(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return financial_kpis(t.billing, t.insurance_claims)
+
+
+MONTHLY_COLLECTIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM billing),
+m AS (SELECT CAST(date_trunc('month', billing_date) AS DATE) AS mo, payment_method, SUM(gross_amount) AS g,
+             SUM(insurance_paid) AS ip, SUM(patient_paid) AS pp, SUM(amount_due) FILTER (WHERE bad_debt_flag) AS bd
+      FROM b GROUP BY 1, 2),
+a AS (SELECT mo, 'ALL' AS payment_method, SUM(g) AS g, SUM(ip) AS ip, SUM(pp) AS pp, SUM(bd) AS bd FROM m GROUP BY 1),
+u AS (SELECT * FROM a UNION ALL SELECT * FROM m)
+SELECT mo AS billing_month, u.payment_method, CAST(g AS DECIMAL(22,2)) AS gross_revenue, CAST(ip AS DECIMAL(22,2)) AS insurance_paid,
+       CAST(pp AS DECIMAL(22,2)) AS patient_paid, CAST(ip + pp AS DECIMAL(23,2)) AS total_collected,
+       CAST(bd AS DECIMAL(22,2)) AS bad_debt, {sql_rdiv('ip + pp', 'GREATEST(g, 1)', 1, 100)} AS collection_rate_pct,
+       CAST(g AS DOUBLE) * 100.0 / CAST(SUM(CASE WHEN u.payment_method = 'ALL' THEN g END) OVER (PARTITION BY mo) AS DOUBLE)
+       AS gross_share_pct
+FROM u
+"""
+
+FINANCIAL_KPIS_SQL = """
+WITH b AS (SELECT SUM(gross_amount) AS g, SUM(insurance_adjustment) AS adj, SUM(insurance_paid) AS ip, SUM(patient_paid) AS pp
+           FROM (SELECT DISTINCT * FROM billing)),
+c AS (SELECT COUNT(*) FILTER (WHERE claim_status IN ('Approved', 'Paid')) * 100.0 / COUNT(*) AS ap,
+             COUNT(*) FILTER (WHERE claim_status IN ('Denied', 'Partially Approved')) * 100.0 / COUNT(*) AS dn
+      FROM (SELECT DISTINCT * FROM insurance_claims))
+SELECT g AS gross_revenue, CAST(g - COALESCE(adj, 0) AS DECIMAL(23,2)) AS net_revenue,
+       CAST(COALESCE(ip, 0) + COALESCE(pp, 0) AS DECIMAL(23,2)) AS paid,
+       CAST(COALESCE(ip, 0) + COALESCE(pp, 0) AS DOUBLE) * 100.0 / CAST(GREATEST(g - COALESCE(adj, 0), 1) AS DOUBLE)
+       AS collection_rate_pct, ap AS approval_rate_pct, dn AS denial_rate_pct
+FROM b, c
+"""
