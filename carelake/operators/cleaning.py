@@ -301,3 +301,18 @@ FROM lab_results
 WHERE critical_flag AND result_status IN ('Final', 'Preliminary')
   AND resulted_datetime BETWEEN TIMESTAMP '2024-12-30 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'
 """
+
+
+FLAG_LAB_RANGES_SQL = """
+WITH r(test_name, lo, hi) AS (VALUES ('HbA1c', NULL, 14.0), ('Glucose', 40.0, 500.0), ('Creatinine', NULL, 10.0), ('BUN', NULL, 100.0), ('Calcium', 6.0, 13.5), ('Potassium', 2.5, 6.5), ('Sodium', 120.0, 160.0), ('CO2', NULL, NULL), ('ALT', NULL, 1000.0), ('AST', NULL, 1000.0), ('LDL Cholesterol', NULL, NULL), ('HDL Cholesterol', NULL, NULL), ('Total Cholesterol', NULL, NULL), ('INR', NULL, 5.0), ('WBC', 2.0, 30.0), ('Hemoglobin', 7.0, NULL), ('Platelets', 50.0, 1000.0), ('Troponin I', NULL, NULL), ('BNP', NULL, NULL), ('TSH', NULL, NULL))
+SELECT result_id, l.test_name, result_numeric,
+       CASE WHEN result_numeric IS NULL THEN NULL WHEN r.lo IS NOT NULL AND result_numeric < r.lo THEN 'LL'
+            WHEN r.hi IS NOT NULL AND result_numeric > r.hi THEN 'HH'
+            WHEN reference_range_low IS NOT NULL AND result_numeric < reference_range_low THEN 'L'
+            WHEN reference_range_high IS NOT NULL AND result_numeric > reference_range_high THEN 'H' ELSE 'Normal' END
+         AS computed_flag,
+       CASE WHEN result_numeric IS NULL THEN NULL
+            ELSE (r.lo IS NOT NULL AND result_numeric < r.lo) OR (r.hi IS NOT NULL AND result_numeric > r.hi) END
+         AS computed_critical
+FROM lab_results l LEFT JOIN r ON l.test_name = r.test_name
+"""

@@ -338,3 +338,25 @@ SELECT DISTINCT admission_id, admission_type, ward, icu_hours, surgery_performed
        drg_code, LEAST(GREATEST((epoch_us(discharge_date) - epoch_us(admit_date)) / 86400000000.0, 0.5), 90.0) AS los_target
 FROM admissions WHERE discharge_date IS NOT NULL
 """
+
+
+FRAUD_FEATURES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM insurance_claims),
+i AS (SELECT insurance_provider, COUNT(*) FILTER (WHERE claim_status = 'Denied') * 1.0 / COUNT(*) AS r FROM c GROUP BY 1),
+p AS (SELECT patient_id, COUNT(*) AS n FROM c GROUP BY 1),
+l AS (SELECT insurance_plan_type, AVG(claim_amount) AS m FROM c GROUP BY 1)
+SELECT claim_id,
+       CAST(claim_amount AS DOUBLE) / CAST(CASE WHEN approved_amount IS NULL OR approved_amount = 0 THEN 1 ELSE approved_amount END AS DOUBLE)
+         AS claim_to_approved,
+       i.r AS insurer_denial_rate, CAST(p.n AS BIGINT) AS patient_claim_count,
+       CAST(claim_amount AS DOUBLE) / CAST(CASE WHEN l.m IS NULL OR l.m = 0 THEN 1 ELSE l.m END AS DOUBLE) AS claim_vs_plan_mean,
+       claim_amount % 100 = 0 AS round_amount,
+       (claim_amount % 1000 BETWEEN 950 AND 999) OR (claim_amount % 5000 BETWEEN 4900 AND 4999) AS just_under_threshold,
+       CAST(submission_date - service_date_from AS INTEGER) AS days_to_submit, submission_date - service_date_from > 90 AS late_submission,
+       CAST(patient_responsibility AS DOUBLE) / CAST(CASE WHEN claim_amount IS NULL OR claim_amount = 0 THEN 1 ELSE claim_amount END AS DOUBLE)
+         AS patient_share,
+       CASE WHEN fraud_flag THEN 1 ELSE 0 END AS label
+FROM c LEFT JOIN i ON c.insurance_provider IS NOT DISTINCT FROM i.insurance_provider
+LEFT JOIN p ON c.patient_id IS NOT DISTINCT FROM p.patient_id
+LEFT JOIN l ON c.insurance_plan_type IS NOT DISTINCT FROM l.insurance_plan_type
+"""

@@ -412,3 +412,29 @@ def run_executive_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def run_executive_findings(spark: SparkSession, root: str) -> DataFrame:
     return executive_findings(_kpis(spark, root))
+
+
+PATIENT_360_SQL = f"""
+WITH p AS (SELECT patient_id, {SQL_GENDER} AS gender,
+                  CAST(FLOOR(datediff('day', {SQL_DOB}, DATE '2024-12-31') / 365.25) AS INTEGER) AS age,
+                  insurance_plan_type, upper(substr(trim(address_state), 1, 1)) || lower(substr(trim(address_state), 2)) AS address_state
+           FROM ({SQL_LATEST_PATIENT})),
+a AS (SELECT patient_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE readmission_within_30d) AS r,
+             AVG({sql_elapsed_days('admit_date', 'discharge_date')}) AS los, MAX(admit_date) AS last_adm
+      FROM (SELECT DISTINCT * FROM admissions) GROUP BY 1),
+ap AS (SELECT patient_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE appointment_status = 'No-Show') AS ns
+       FROM (SELECT DISTINCT * FROM appointments) GROUP BY 1),
+d AS (SELECT patient_id, COUNT(DISTINCT icd10_code) AS dd, COUNT(DISTINCT icd10_code) FILTER (WHERE chronic_flag) AS cc
+      FROM (SELECT DISTINCT * FROM diagnoses) GROUP BY 1),
+b AS (SELECT patient_id, SUM(gross_amount) AS tc, SUM(COALESCE(insurance_paid, 0) + COALESCE(patient_paid, 0)) AS tp
+      FROM (SELECT DISTINCT * FROM billing) GROUP BY 1),
+l AS (SELECT patient_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE critical_flag) AS c FROM lab_results GROUP BY 1)
+SELECT p.patient_id, p.gender, p.age, p.insurance_plan_type, p.address_state, CAST(COALESCE(a.n, 0) AS BIGINT) AS total_admissions,
+       CAST(COALESCE(a.r, 0) AS BIGINT) AS readmissions_30d, a.los AS avg_los, a.last_adm AS last_admission,
+       CAST(COALESCE(ap.n, 0) AS BIGINT) AS total_appointments, CAST(COALESCE(ap.ns, 0) AS BIGINT) AS no_shows,
+       CAST(COALESCE(d.dd, 0) AS BIGINT) AS distinct_diagnoses, CAST(COALESCE(d.cc, 0) AS BIGINT) AS chronic_conditions,
+       CAST(b.tc AS DECIMAL(22,2)) AS total_charges, CAST(b.tp AS DECIMAL(23,2)) AS total_paid,
+       CAST(COALESCE(l.n, 0) AS BIGINT) AS total_labs, CAST(COALESCE(l.c, 0) AS BIGINT) AS critical_labs
+FROM p LEFT JOIN a ON p.patient_id = a.patient_id LEFT JOIN ap ON p.patient_id = ap.patient_id
+LEFT JOIN d ON p.patient_id = d.patient_id LEFT JOIN b ON p.patient_id = b.patient_id LEFT JOIN l ON p.patient_id = l.patient_id
+"""
