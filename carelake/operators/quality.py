@@ -8,6 +8,7 @@ row per check with ``inline``. Only top offenders need a second, grouped pass.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -88,6 +89,47 @@ def check_frames(frames: dict, as_of=DEFAULT_AS_OF) -> dict:
     return out
 
 
+class _AggregateHub:
+    """Serves every check family's counters on a table from one shared aggregate of that table.
+
+    Families ask for named aggregate expressions through ``_agg``. In a suite
+    run the hub first records all requests (planning only, nothing runs), then
+    builds one aggregate per table and hands each family a projection of it;
+    identical aggregate sub-plans are reused, so each table is scanned once.
+    """
+
+    def __init__(self):
+        self.mode = "record"
+        self.wanted: dict = {}
+        self.shared: dict = {}
+
+    def agg(self, table: str, df: DataFrame, named: dict):
+        if self.mode == "serve" and table in self.shared:
+            return self.shared[table].select(*named)
+        self.wanted.setdefault(table, {}).update(named)
+        return None  # recording only: the family builds no result in this pass
+
+    def build(self, frames: dict):
+        # one aggregate job per table, submitted together; each single row becomes a local relation
+        def one(item):
+            t, named = item
+            g = frames[t].agg(*[e.alias(n) for n, e in named.items()])
+            return t, frames[t].sparkSession.createDataFrame([tuple(g.first())], g.schema)
+
+        with ThreadPoolExecutor(max_workers=max(1, len(self.wanted))) as pool:
+            self.shared = dict(pool.map(one, self.wanted.items()))
+        self.mode = "serve"
+
+
+_HUB: _AggregateHub | None = None
+
+
+def _agg(table: str, df: DataFrame, named: dict) -> DataFrame:
+    if _HUB is not None:
+        return _HUB.agg(table, df, named)
+    return df.agg(*[e.alias(n) for n, e in named.items()])
+
+
 def _rows(parts):
     """Unpivot a one-row aggregate: ``parts`` are struct columns, one per check."""
     return F.inline(F.array(*parts))
@@ -100,9 +142,11 @@ def not_null_checks(frames: dict, checks=NOT_NULL_CHECKS) -> DataFrame:
             continue
         df = frames[table]
         specs = [(c, lim) for t, c, lim in checks if t == table]
-        aggs = [F.count(F.lit(1)).alias("_n")] + [F.count_if(F.col(c).isNull()).alias(f"_z_{c}")
-                                                  for c, _ in specs if c in df.columns]
-        g = df.agg(*aggs)
+        named = {"_n": F.count(F.lit(1))}
+        named.update({f"_z_{c}": F.count_if(F.col(c).isNull()) for c, _ in specs if c in df.columns})
+        g = _agg(table, df, named)
+        if g is None:
+            continue
         parts = []
         for c, lim in specs:
             if c in df.columns:
@@ -126,8 +170,10 @@ def unique_checks(frames: dict, checks=UNIQUE_CHECKS) -> DataFrame:
         if c not in df.columns:
             g = df.sparkSession.range(1).select(F.lit(None).cast("double").alias("value"), F.lit("FAIL").alias("status"))
         else:
-            distinct = df.select(c).where(F.col(c).isNotNull()).distinct().agg(F.count(F.lit(1))).scalar()
-            g = df.agg(F.count(F.lit(1)).alias("n")).select((F.col("n") - distinct).alias("dup"), distinct.alias("d"))
+            g = _agg(table, df, {"_n": F.count(F.lit(1)), f"_d_{c}": F.count_distinct(F.col(c))})
+            if g is None:
+                continue
+            g = g.select((F.col("_n") - F.col(f"_d_{c}")).alias("dup"), F.col(f"_d_{c}").alias("d"))
             g = g.select(F.when(F.col("dup") == 0, F.col("d")).otherwise(F.col("dup")).cast("double").alias("value"),
                          F.when(F.col("dup") == 0, "PASS").otherwise("FAIL").alias("status"))
         results.append(g.select(F.lit(table).alias("table_name"), F.lit(f"unique__{c}").alias("check_name"),
@@ -150,8 +196,10 @@ def value_set_checks(frames: dict, checks=VALUE_SET_CHECKS, limit: float = VALUE
                 F.lit(limit).alias("threshold"), F.create_map().cast("map<string,bigint>").alias("top_offenders")))
             continue
         bad = F.col(c).isNotNull() & ~F.col(c).isin(*allowed)
-        g = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("v"))
-        value = rdiv(F.col("v"), F.col("n"), 3, 100)
+        g = _agg(table, df, {"_n": F.count(F.lit(1)), f"_vs_{c}": F.count_if(bad)})
+        if g is None:
+            continue
+        value = rdiv(F.col(f"_vs_{c}"), F.col("_n"), 3, 100)
         offenders = (df.where(bad).groupBy(F.col(c).cast("string").alias("k")).agg(F.count(F.lit(1)).alias("cnt"))
                      .orderBy(F.col("cnt").desc(), F.col("k")).limit(top)
                      .agg(F.map_from_entries(F.collect_list(F.struct("k", "cnt"))).alias("m")))
@@ -171,16 +219,18 @@ def range_checks(frames: dict, checks=RANGE_CHECKS) -> DataFrame:
             continue
         df = frames[table]
         specs = [s for s in checks if s[0] == table]
-        aggs = [F.lit(1).alias("_one")]
+        named = {"_n": F.count(F.lit(1))}
         for _, c, lo, hi, _lim in specs:
             if c not in df.columns:
                 continue
             v = F.col(c).cast("double")
-            aggs += [F.count(v).alias(f"_n_{c}"), F.count_if((v < lo) | (v > hi)).alias(f"_o_{c}"),
-                     F.min(v).alias(f"_min_{c}"), F.max(v).alias(f"_max_{c}"), F.avg(v).alias(f"_avg_{c}")]
+            named.update({f"_n_{c}": F.count(v), f"_o_{c}": F.count_if((v < lo) | (v > hi)), f"_min_{c}": F.min(v),
+                          f"_max_{c}": F.max(v), f"_avg_{c}": F.avg(v)})
             if dict(df.dtypes)[c] in ("int", "bigint", "smallint", "tinyint"):
-                aggs.append(F.sum(F.col(c).cast("bigint")).alias(f"_s_{c}"))
-        g = df.agg(*aggs)
+                named[f"_s_{c}"] = F.sum(F.col(c).cast("bigint"))
+        g = _agg(table, df, named)
+        if g is None:
+            continue
         parts = []
         for _, c, lo, hi, lim in specs:
             base = [F.lit(table).alias("table_name"), F.lit(f"range__{c}").alias("check_name"), F.lit(c).alias("column_name")]
@@ -216,9 +266,11 @@ def date_format_checks(frames: dict, checks=DATE_CHECKS) -> DataFrame:
             continue
         df = frames[table]
         specs = [(c, typed) for t, c, typed in checks if t == table]
-        aggs = [F.count(F.lit(1)).alias("_n")] + [F.count_if(~_parses(c, typed)).alias(f"_f_{c}")
-                                                  for c, typed in specs if c in df.columns]
-        g = df.agg(*aggs)
+        named = {"_n": F.count(F.lit(1))}
+        named.update({f"_f_{c}": F.count_if(~_parses(c, typed)) for c, typed in specs if c in df.columns})
+        g = _agg(table, df, named)
+        if g is None:
+            continue
         parts = []
         for c, _typed in specs:
             base = [F.lit(table).alias("table_name"), F.lit(f"date_format__{c}").alias("check_name"),
@@ -247,8 +299,11 @@ def pattern_checks(frames: dict, checks=PATTERN_CHECKS) -> DataFrame:
                                                            F.lit(None).cast("double").alias("value"),
                                                            F.lit(limit).alias("threshold")))
             continue
-        g = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.coalesce(F.col(c).rlike(pattern), F.lit(False))).alias("b"))
-        value = rdiv(F.col("b"), F.col("n"), 3, 100)
+        g = _agg(table, df, {"_n": F.count(F.lit(1)),
+                             f"_pt_{label}_{c}": F.count_if(~F.coalesce(F.col(c).rlike(pattern), F.lit(False)))})
+        if g is None:
+            continue
+        value = rdiv(F.col(f"_pt_{label}_{c}"), F.col("_n"), 3, 100)
         results.append(g.select(*base, F.when(value <= limit * 100, "PASS").otherwise("FAIL").alias("status"),
                                 value.alias("value"), F.lit(limit).alias("threshold")))
     return _union(results)
@@ -261,9 +316,11 @@ def mean_drift_checks(frames: dict, checks=MEAN_CHECKS) -> DataFrame:
             continue
         df = frames[table]
         specs = [s for s in checks if s[0] == table]
-        aggs = [F.lit(1).alias("_one")] + [F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for _, c, _, _ in specs
-                                           if c in df.columns]
-        g = df.agg(*aggs)
+        named = {"_n": F.count(F.lit(1))}
+        named.update({f"_m_{c}": F.avg(F.col(c).cast("double")) for _, c, _, _ in specs if c in df.columns})
+        g = _agg(table, df, named)
+        if g is None:
+            continue
         parts = []
         for _, c, expected, tol in specs:
             base = [F.lit(table).alias("table_name"), F.lit(f"stat_mean__{c}").alias("check_name"),
@@ -284,6 +341,8 @@ def mean_drift_checks(frames: dict, checks=MEAN_CHECKS) -> DataFrame:
 
 def _union(parts):
     parts = [p for p in parts if p is not None]
+    if not parts:
+        return None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -291,8 +350,25 @@ def _union(parts):
 
 
 def run_suites(frames: dict, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All five suites as one result table: (table, check, column, status, value, threshold, details)."""
+    """All five suites as one result table: (table, check, column, status, value, threshold, details).
+
+    The counters of every check on a table come from one shared aggregate of
+    that table; only the top offending values need their own grouped queries.
+    """
+    global _HUB
     cf = check_frames(frames, as_of)
+    _HUB = _AggregateHub()
+    try:
+        for family in (not_null_checks, unique_checks, value_set_checks, range_checks, date_format_checks,
+                       pattern_checks, mean_drift_checks):
+            family(cf)
+        _HUB.build(cf)
+        return _suite_rows(cf)
+    finally:
+        _HUB = None
+
+
+def _suite_rows(cf: dict) -> DataFrame:
     common = ["table_name", "check_name", "column_name", "status", "value", "threshold"]
     nn = not_null_checks(cf).select(*common, F.lit(None).cast("string").alias("details"))
     uq = unique_checks(cf).select(*common, F.lit(None).cast("string").alias("details"))
