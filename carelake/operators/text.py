@@ -45,32 +45,33 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 SPAN_TYPE = "array<struct<s: int, e: int, t: string>>"
+TEXT_SQL = "coalesce(clinical_text, '')"
 
 
-def spans(text: Column, pattern: str) -> Column:
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def spans(text_sql: str, pattern: str) -> Column:
     """Matches with code-point offsets: array<struct<s: int, e: int, t: string>>.
 
     One ``aggregate`` pass walks (piece length, match) pairs and carries the
-    running offset, so the regex work is done once per row.
+    running offset, so the regex work is done once per row. The expression is
+    written as SQL text: building it takes one parser call instead of many.
     """
-    p = FLAGS + pattern
-    ms = F.coalesce(F.regexp_extract_all(text, F.lit(p), F.lit(0)), F.array().cast("array<string>"))
-    plen = F.transform(F.split(text, p, -1), lambda x: F.length(x))
-    pairs = F.filter(F.arrays_zip(plen.alias("p"), ms.alias("m")), lambda x: x["m"].isNotNull())
-    init = F.struct(F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("out"))
-
-    def step(acc, x):
-        start = acc["pos"] + x["p"]
-        end = start + F.length(x["m"])
-        hit = F.struct(start.alias("s"), end.alias("e"), x["m"].alias("t"))
-        return F.struct(end.alias("pos"), F.concat(acc["out"], F.array(hit)).alias("out"))
+    p = sql_literal(FLAGS + pattern)
+    return F.expr(
+        f"aggregate(filter(arrays_zip(transform(split({text_sql}, {p}, -1), x -> length(x)), "
+        f"coalesce(regexp_extract_all({text_sql}, {p}, 0), array())), z -> z['1'] IS NOT NULL), "
+        f"named_struct('pos', 0, 'out', CAST(array() AS {SPAN_TYPE})), "
+        f"(acc, z) -> named_struct('pos', acc.pos + z['0'] + length(z['1']), 'out', concat(acc.out, array(named_struct("
+        f"'s', acc.pos + z['0'], 'e', acc.pos + z['0'] + length(z['1']), 't', z['1'])))), acc -> acc.out)")
 
-    return F.aggregate(pairs, init, step, lambda acc: acc["out"])
 
-
-def cue_spans(text: Column, cues=NEGATION_CUES) -> Column:
+def cue_spans(text_sql: str, cues=NEGATION_CUES) -> Column:
     """Every occurrence of every cue (overlapping cues kept, e.g. 'no' inside 'no evidence of')."""
-    return F.flatten(F.array(*[spans(text, r"\b" + c.replace(" ", r"\s+") + r"\b") for c in cues]))
+    return F.flatten(F.array(*[spans(text_sql, r"\b" + c.replace(" ", r"\s+") + r"\b") for c in cues]))
 
 
 def _notes(notes: DataFrame, *cols: str) -> DataFrame:
@@ -121,9 +122,8 @@ def extract_entities(notes: DataFrame, lexicon=ENTITY_LEXICON) -> DataFrame:
 def negated_findings(notes: DataFrame, lexicon=ENTITY_LEXICON, cues=NEGATION_CUES, window: int = 60) -> DataFrame:
     """Condition mentions split into negated (start within ``window`` after a cue) and affirmed."""
     n = _notes(notes)
-    text = _text()
-    conds = F.flatten(F.array(*[spans(text, p) for c, p in lexicon if c == "condition"]))
-    with_cues = n.select("note_id", conds.alias("m"), cue_spans(text, cues).alias("c"))
+    conds = F.flatten(F.array(*[spans(TEXT_SQL, p) for c, p in lexicon if c == "condition"]))
+    with_cues = n.select("note_id", conds.alias("m"), cue_spans(TEXT_SQL, cues).alias("c"))
     def negated(m):
         return F.exists(F.col("c"), lambda c: (c["s"] <= m["s"]) & (m["s"] <= c["e"] + window))
 
@@ -148,8 +148,9 @@ def _keyword(kw: str) -> str:
 
 
 def _has_word(text: Column, kw: str) -> Column:
-    """Whole-word, case-blind keyword test; the regex only runs where the plain substring occurs."""
-    return F.lower(text).contains(kw.lower()) & text.rlike(FLAGS + _keyword(kw))
+    """Whole-word, case-blind keyword test on the note text; the regex only runs where the plain substring occurs."""
+    return F.expr(f"(instr(lower({TEXT_SQL}), {sql_literal(kw.lower())}) > 0 AND "
+                  f"{TEXT_SQL} RLIKE {sql_literal(FLAGS + _keyword(kw))})")
 
 
 def icd_suggestions(text: Column, codebook=ICD_CODEBOOK, k: int = 5) -> Column:
@@ -298,8 +299,8 @@ def with_risk_factors(df: DataFrame, text: Column, rules=RISK_RULES, cues=NEGATI
     factors = list(dict.fromkeys(r[0] for r in rules))
     pack = F.regexp_extract(text, r"(?i)(\d+)\s*pack[- ]year", 1)
     cols = [F.col(c) for c in df.columns]
-    step1 = df.select(*cols, cue_spans(text, cues).alias("_cues"), F.when(pack != "", pack.cast("int")).alias("_pack"),
-                      *[spans(text, r[1]).alias(f"_r{i}") for i, r in enumerate(rules)],
+    step1 = df.select(*cols, cue_spans(TEXT_SQL, cues).alias("_cues"), F.when(pack != "", pack.cast("int")).alias("_pack"),
+                      *[spans(TEXT_SQL, r[1]).alias(f"_r{i}") for i, r in enumerate(rules)],
                       *[(text.rlike(FLAGS + r[3]) if r[3] else F.lit(False)).alias(f"_v{j}")
                         for j, r in enumerate(rules) if rules.index(r) == j])
     out = []

@@ -71,7 +71,7 @@ def _notes(spark, texts):
 def test_spans_match_python_offsets(spark):
     pattern = r"\b(diabetes|hypertension|CHF)\b"
     df = _notes(spark, [NOTE, "", None, "ÄÖ diabetes; CHF\r\nchf"])
-    got = df.select("note_id", text.spans(text._text(), pattern).alias("s")).orderBy("note_id").collect()
+    got = df.select("note_id", text.spans(text.TEXT_SQL, pattern).alias("s")).orderBy("note_id").collect()
     for r, t in zip(got, [NOTE, "", None, "ÄÖ diabetes; CHF\r\nchf"]):
         want = [(m.start(), m.end(), m.group(0)) for m in re.finditer(pattern, t or "", re.I)]
         assert [(x.s, x.e, x.t) for x in r.s] == want
