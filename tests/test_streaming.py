@@ -43,7 +43,7 @@ def test_alert_sink_stores_then_notifies_once_per_batch(spark):
 def test_window_stream_matches_batch(spark):
     src, out, ckpt = (tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="win-"), tempfile.mkdtemp(prefix="ckpt-"))
     feed = _feed(spark)
-    feed.write.mode("overwrite").parquet(src)
+    feed.coalesce(1).write.mode("overwrite").parquet(src)  # one file, one trigger: no reading arrives late
     vitals.start_windows(vitals.vitals_source(spark, src), out, ckpt, once=True).awaitTermination()
     batch = vitals.vitals_windows(vitals.readings(feed))
     emitted = spark.read.parquet(out).select(*batch.columns)
