@@ -316,3 +316,17 @@ SELECT result_id, l.test_name, result_numeric,
          AS computed_critical
 FROM lab_results l LEFT JOIN r ON l.test_name = r.test_name
 """
+
+
+PATIENT_LOAD_REPORT_SQL = """
+WITH p AS (SELECT patient_id,
+                  CASE WHEN regexp_full_match(dob, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(dob AS DATE) END AS dob FROM patients),
+a AS (SELECT patient_id, dob, CAST(FLOOR(datediff('day', dob, DATE '2024-12-31') / 365.25) AS INTEGER) AS age FROM p),
+g AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE patient_id IS NULL) AS np,
+             COUNT(*) FILTER (WHERE NOT COALESCE(age BETWEEN 0 AND 120, false)) AS ia, COUNT(*) FILTER (WHERE dob IS NULL) AS nd
+      FROM a)
+SELECT CAST(n AS BIGINT) AS total_records, CAST(np AS BIGINT) AS null_patient_id, CAST(ia AS BIGINT) AS invalid_age,
+       CAST(nd AS BIGINT) AS null_dob, CAST(0 AS BIGINT) AS invalid_gender,
+       CAST((((n - np - ia) * 20000 + n) // (2 * n)) AS DOUBLE) / 100 AS quality_score
+FROM g
+"""

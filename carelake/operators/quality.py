@@ -533,3 +533,25 @@ def run_foreign_key_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def run_freshness_check(spark: SparkSession, root: str) -> DataFrame:
     return freshness_check(_frames(spark, root, [s[0] for s in FRESHNESS]))
+
+
+DQ_UNIQUE_CHECKS_SQL = """
+WITH u AS (
+  SELECT 'patients' AS table_name, 'patient_id' AS c, COUNT(*) AS n, COUNT(DISTINCT patient_id) AS d FROM patients
+  UNION ALL SELECT 'admissions', 'admission_id', COUNT(*), COUNT(DISTINCT admission_id) FROM admissions
+  UNION ALL SELECT 'lab_results', 'result_id', COUNT(*), COUNT(DISTINCT result_id) FROM lab_results
+  UNION ALL SELECT 'diagnoses', 'diagnosis_id', COUNT(*), COUNT(DISTINCT diagnosis_id) FROM diagnoses)
+SELECT table_name, 'unique__' || c AS check_name, c AS column_name, CASE WHEN n = d THEN 'PASS' ELSE 'FAIL' END AS status,
+       CAST(CASE WHEN n = d THEN d ELSE n - d END AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS threshold
+FROM u
+"""
+
+DQ_PATTERN_CHECKS_SQL = """
+WITH g AS (SELECT COUNT(*) AS n,
+                  COUNT(*) FILTER (WHERE NOT COALESCE(regexp_full_match(icd10_code, '[A-Z]\\d{2}(\\.\\d{1,4})?'), false)) AS b
+           FROM diagnoses)
+SELECT 'diagnoses' AS table_name, 'pattern_icd10_format__icd10_code' AS check_name, 'icd10_code' AS column_name,
+       CASE WHEN (b * 200000 + n) // (2 * n) <= 1000 THEN 'PASS' ELSE 'FAIL' END AS status,
+       CAST((b * 200000 + n) // (2 * n) AS DOUBLE) / 1000 AS value, 0.01 AS threshold
+FROM g
+"""
