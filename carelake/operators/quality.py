@@ -114,7 +114,10 @@ class _AggregateHub:
         def one(item):
             t, named = item
             g = frames[t].agg(*[e.alias(n) for n, e in named.items()])
-            return t, frames[t].sparkSession.createDataFrame([tuple(g.first())], g.schema)
+            row = g.first()
+            # the row as JVM literals: a one-row relation with no Python-side data behind it
+            return t, frames[t].sparkSession.range(1).select(
+                *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in g.schema.fields])
 
         with ThreadPoolExecutor(max_workers=max(1, len(self.wanted))) as pool:
             self.shared = dict(pool.map(one, self.wanted.items()))
