@@ -558,3 +558,27 @@ SELECT 'diagnoses' AS table_name, 'pattern_icd10_format__icd10_code' AS check_na
        CAST((b * 200000 + n) // (2 * n) AS DOUBLE) / 1000 AS value, 0.01 AS threshold
 FROM g
 """
+
+
+DQ_VALUE_SET_CHECKS_SQL = """
+WITH v AS (
+  SELECT 'patients' AS t, 'gender' AS c, gender AS x, gender NOT IN ('M','F','O') AS bad FROM patients
+  UNION ALL SELECT 'patients', 'blood_group', blood_group, blood_group NOT IN ('A+','A-','B+','B-','AB+','AB-','O+','O-') FROM patients
+  UNION ALL SELECT 'admissions', 'admission_type', admission_type,
+                   admission_type NOT IN ('Emergency','Elective','Urgent','Maternity','Transfer') FROM admissions
+  UNION ALL SELECT 'lab_results', 'abnormal_flag', abnormal_flag, abnormal_flag NOT IN ('Normal','H','L','HH','LL','A') FROM lab_results
+  UNION ALL SELECT 'lab_results', 'result_status', result_status,
+                   result_status NOT IN ('Final','Preliminary','Corrected','Cancelled') FROM lab_results
+  UNION ALL SELECT 'diagnoses', 'severity', severity, severity NOT IN ('Mild','Moderate','Severe','Critical') FROM diagnoses
+  UNION ALL SELECT 'diagnoses', 'diagnosis_type', diagnosis_type,
+                   diagnosis_type NOT IN ('Primary','Secondary','Comorbidity','Complication') FROM diagnoses),
+g AS (SELECT t, c, COUNT(*) AS n, COUNT(*) FILTER (WHERE x IS NOT NULL AND bad) AS b FROM v GROUP BY t, c),
+o AS (SELECT t, c, x, COUNT(*) AS k FROM v WHERE x IS NOT NULL AND bad GROUP BY t, c, x),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY t, c ORDER BY k DESC, x) AS rk FROM o),
+m AS (SELECT t, c, MAP(list(x ORDER BY rk), list(CAST(k AS BIGINT) ORDER BY rk)) AS mp FROM r WHERE rk <= 5 GROUP BY t, c),
+s AS (SELECT g.*, CAST((b * 200000 + n) // (2 * n) AS DOUBLE) / 1000 AS value FROM g)
+SELECT s.t AS table_name, 'value_set__' || s.c AS check_name, s.c AS column_name,
+       CASE WHEN value <= 1 THEN 'PASS' ELSE 'FAIL' END AS status, value, 0.01 AS threshold,
+       CASE WHEN value <= 1 OR m.mp IS NULL THEN MAP([]::VARCHAR[], []::BIGINT[]) ELSE m.mp END AS top_offenders
+FROM s LEFT JOIN m ON s.t = m.t AND s.c = m.c
+"""
