@@ -582,3 +582,24 @@ SELECT s.t AS table_name, 'value_set__' || s.c AS check_name, s.c AS column_name
        CASE WHEN value <= 1 OR m.mp IS NULL THEN MAP([]::VARCHAR[], []::BIGINT[]) ELSE m.mp END AS top_offenders
 FROM s LEFT JOIN m ON s.t = m.t AND s.c = m.c
 """
+
+
+DQ_DATE_FORMAT_CHECKS_SQL = """
+WITH v AS (
+  SELECT 'patients' AS t, 'dob' AS c,
+         COALESCE(regexp_full_match(dob, '\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})?)?')
+                  AND TRY_CAST(substr(dob, 1, 10) AS DATE) IS NOT NULL, false) AS ok FROM patients
+  UNION ALL SELECT 'patients', 'registration_date',
+         COALESCE(regexp_full_match(registration_date,
+                  '\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})?)?')
+                  AND TRY_CAST(substr(registration_date, 1, 10) AS DATE) IS NOT NULL, false) FROM patients
+  UNION ALL SELECT 'admissions', 'admit_date', admit_date IS NOT NULL FROM admissions
+  UNION ALL SELECT 'lab_results', 'collection_datetime', collection_datetime IS NOT NULL FROM lab_results
+  UNION ALL SELECT 'diagnoses', 'diagnosis_date', diagnosis_date IS NOT NULL FROM diagnoses),
+g AS (SELECT t, c, COUNT(*) AS n, COUNT(*) FILTER (WHERE NOT ok) AS f FROM v GROUP BY t, c)
+SELECT t AS table_name, 'date_format__' || c AS check_name, c AS column_name,
+       CASE WHEN f * 100 < n THEN 'PASS' ELSE 'FAIL' END AS status,
+       CASE WHEN f * 100 < n THEN CAST(((n - f) * 20000 + n) // (2 * n) AS DOUBLE) / 100
+            ELSE CAST((f * 20000 + n) // (2 * n) AS DOUBLE) / 100 END AS value
+FROM g
+"""
