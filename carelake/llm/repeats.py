@@ -16,7 +16,7 @@ from carelake.session import ship_package
 LENGTH = 400  # bytes of a string that may occur only once
 PLACE = 20  # bits of a position within one stretch
 STRETCH = (1 << PLACE) - 1  # bytes that are hashed together
-BATCH = 1 << 20  # bytes of the extracts that one transform is built on, about
+BATCH = 1 << 19  # bytes of the extracts that one transform is built on, about
 LARGEST = 4096  # extracts of one anchor that a transform may hold
 EVERY = 8  # rows between two stored rows of character counts
 
@@ -119,6 +119,7 @@ def equal_prefixes(s: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     symbol above the border tell where they are. So borders come up by increasing common prefix, starting with
     different first symbols, and the search stops at ``length``. Symbol 0 parts texts and is never put before.
     """
+    s = s.astype(np.uint8) if s.max() < 256 else s
     order, n = suffix_order(s, length), len(s)
     before = np.where(order > 0, s[order - 1], 0).astype(np.int64)
     kinds = int(s.max()) + 1
@@ -171,18 +172,18 @@ def repeated_runs(extracts: list[bytes], copies: np.ndarray, length: int) -> tup
     return which, at[new] - begin, at[last] - begin + length
 
 
-EXTRACT = "anchor long, content long, copies long, kinds long, key long, start long, size long"
-
-
 def extracts_of(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the ``wanted`` extracts, cut from their texts."""
+    """The bytes of the ``wanted`` extracts, cut from their texts.
+
+    The texts are taken with the same columns as in :func:`remove`, so that Spark shuffles them once for both.
+    """
     lists = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "copies", "kinds", "start", "size")).alias("cuts"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_pylist()
             seen = []
-            for key, text, cuts in zip(keys, batch.column(1).cast(pa.binary()), batch.column(2)):
+            for key, text, cuts in zip(keys, batch.column(2).cast(pa.binary()), batch.column(3)):
                 text = text.as_py()
                 seen += [(c["anchor"], c["copies"], c["kinds"], key, c["start"], text[c["start"]:c["start"] + c["size"]])
                          for c in cuts.as_py()]
@@ -191,7 +192,7 @@ def extracts_of(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, kinds)],
                                              ["anchor", "copies", "kinds", "key", "start", "data"])
 
-    joined = keyed.join(lists.hint("shuffle_hash"), "key").select("key", "text", "cuts")
+    joined = keyed.join(lists.hint("shuffle_hash"), "key").select("key", "doc_id", "text", "cuts")
     return map_arrow(joined, work, "anchor long, copies long, kinds long, key long, start long, data binary")
 
 
@@ -238,12 +239,13 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
 
     found = stored(map_arrow(keyed.select("key", "text"), work, "key long, start long, size long, anchor long, content long"),
                    "extracts")
-    different = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "size")).alias("one"))
+    different = found.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("key", "start", "size")))  # any one of equal extracts
     whole = found.join(different.filter("copies > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "key", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("last"))
     open_anchors = different.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).filter(
         "kinds > 1 and least = 1").drop("least")
-    wanted = stored(different.join(open_anchors, "anchor").select("anchor", "copies", "kinds", "one.*"), "open-extracts")
+    wanted = stored(different.join(open_anchors, "anchor").select("anchor", "copies", "kinds", "key", "start", "size"), "open-extracts")
     size = wanted.filter(F.col("kinds") <= LARGEST).agg(F.sum("size")).first()[0] or 0
     extracts = extracts_of(keyed, wanted)
     spans = whole.unionByName(spans_by_transform(extracts.filter(F.col("kinds") <= LARGEST), blocks(size, BATCH), length))
@@ -263,8 +265,8 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join(kept) + text[done:], runs
 
 
-def remove(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` of every document.
+def remove(docs: DataFrame, length: int = LENGTH, with_kept: bool = True) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every document, and ``kept`` unless it is not wanted.
 
     Every byte is removed that lies in a string of ``length`` bytes which also starts anywhere else, in the same
     document or another; all copies go. Null texts count as empty, repeated rows as copies of each other. ``kept`` is
@@ -284,14 +286,17 @@ def remove(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kept.append(left)
                 runs.append(n)
             removed = [n - len(k) for n, k in zip(size, kept)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in (size, removed, runs)),
-                 pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            columns = {"doc_id": batch.column(0), "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+                       "n_spans": pa.array(runs, pa.int64()),
+                       "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())}
+            if with_kept:
+                columns["kept"] = pa.array(kept, pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     joined = keyed.join(spans.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "spans")
-    return map_arrow(joined, work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return map_arrow(joined, work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+                     + ", kept binary" * with_kept)
 
 
 def run_remove(spark: SparkSession, root: str) -> DataFrame:
-    return remove(documents(spark, root)).drop("kept")
+    return remove(documents(spark, root), with_kept=False)
