@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import cycle, islice
 
@@ -97,15 +98,21 @@ def segment(word: str, vocab: Vocabulary, key: int, dropout: float) -> list[int]
 
 
 class Memory(dict):
-    """Segmentations of the words seen so far under one key; forgets them all when it is full."""
+    """Segmentations of the words seen lately under one key.
+
+    When it is full, its words become the older half, from which those met again return; the rest are forgotten.
+    """
 
     def __init__(self, vocab: Vocabulary, key: int, dropout: float):
-        self.vocab, self.key, self.dropout = vocab, key, dropout
+        self.vocab, self.key, self.dropout, self.older = vocab, key, dropout, {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        ids = np.array(segment(word, self.vocab, self.key, self.dropout), np.int32).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("i", segment(word, self.vocab, self.key, self.dropout)).tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
