@@ -218,7 +218,7 @@ def imaging_features(notes: DataFrame) -> DataFrame:
     """Imaging-study features from radiology reports and notes with an imaging section.
 
     Findings text is the IMAGING/RADIOLOGY section when present, else the whole
-    report. Severity comes from the first keyword group found (blank text 0, no group 1).
+    report. Severity comes from the first keyword group found as whole words (blank text 0, no group 1).
     """
     from carelake.operators.text import section_map
 
@@ -230,7 +230,7 @@ def imaging_features(notes: DataFrame) -> DataFrame:
     low = F.lower(F.col("findings"))
     sev = F.when(F.trim(F.col("findings")) == "", 0)
     for score, words in FINDING_SEVERITY:
-        sev = sev.when(F.greatest(*[low.contains(w) for w in words]), score)
+        sev = sev.when(low.rlike(r"\b(" + "|".join(words) + r")\b"), score)
     sev = sev.otherwise(1)
     modality = F.lit(None).cast("string")
     for code, pat in reversed(MODALITIES):

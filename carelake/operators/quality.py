@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -486,6 +487,19 @@ def _frames(spark, root, names):
     return {n: t.get(n) for n in names}
 
 
+def _present_frames(spark, root, names):
+    """The tables among ``names`` that exist, and the names of those that do not."""
+    found, missing = {}, []
+    for name in names:
+        try:
+            found |= _frames(spark, root, [name])
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing.append(name)
+    return found, missing
+
+
 def run_dq_not_null_checks(spark: SparkSession, root: str) -> DataFrame:
     return not_null_checks(check_frames(_frames(spark, root, SUITE_TABLES)))
 
@@ -519,14 +533,16 @@ def run_data_quality_suites(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    results = run_suites(_frames(spark, root, SUITE_TABLES)).cache()
-    summary = quality_summary(results)
+    frames, missing = _present_frames(spark, root, SUITE_TABLES)
+    results = run_suites(frames).cache()
+    summary = quality_summary(results, missing)
     save_quality_report(results, summary, work_dir(spark, "quality_reports"))
     return summary
 
 
 def run_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    return quality_gate(quality_summary(run_suites(_frames(spark, root, SUITE_TABLES))))
+    frames, _ = _present_frames(spark, root, SUITE_TABLES)  # the gate fails a table without a summary row
+    return quality_gate(quality_summary(run_suites(frames)))
 
 
 def run_foreign_key_checks(spark: SparkSession, root: str) -> DataFrame:

@@ -207,7 +207,7 @@ def _sentences(notes: DataFrame, min_len: int) -> DataFrame:
     return s.where(F.length("sentence") > min_len)
 
 
-def _summarizer(n: int, max_features: int, stop: frozenset):
+def _summarizer(n: int, stop: frozenset):
     """Vectorised per-note TF-IDF scorer (Arrow batches of notes in, summaries out)."""
     split_re = re.compile(r"[.!?]+")
     tok_re = re.compile(r"(?u)\b\w\w+\b")
@@ -223,7 +223,7 @@ def _summarizer(n: int, max_features: int, stop: frozenset):
         for d in docs:
             for t in d:
                 counts[t] = counts.get(t, 0) + 1
-        vocab = sorted(counts, key=lambda t: (-counts[t], t))[:max_features]
+        vocab = sorted(counts)
         index = {t: i for i, t in enumerate(vocab)}
         tf = np.zeros((len(docs), len(vocab)))
         for r, d in enumerate(docs):
@@ -247,19 +247,19 @@ def _summarizer(n: int, max_features: int, stop: frozenset):
     return score
 
 
-def summarize(notes: DataFrame, n: int = 5, max_features: int = 1000) -> DataFrame:
+def summarize(notes: DataFrame, n: int = 5) -> DataFrame:
     """Extractive summary: the ``n`` sentences most similar (TF-IDF cosine) to the whole note, in order.
 
     Sentences split on .!? and longer than 15 characters; TF-IDF is fitted per
     note on its sentences plus the whole text (smoothed idf, raw term counts,
-    L2 norm, English stop words removed, ``max_features`` most frequent terms).
+    L2 norm, English stop words removed).
     A note is one row, so the scoring is a shuffle-free Arrow-batched pandas
     function over the notes' partitions. Notes with at most ``n`` sentences
     come back whole.
     """
     ship_package(notes.sparkSession)
     stop = frozenset(StopWordsRemover.loadDefaultStopWords("english"))
-    scorer = _summarizer(n, max_features, stop)
+    scorer = _summarizer(n, stop)
     base = _notes(notes)
     s = base.select("note_id", scorer(F.col("clinical_text")).alias("r"))
     return _once(s.select("note_id", "r.summary", F.col("r.n_sentences").cast("int").alias("n_sentences")))

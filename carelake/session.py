@@ -39,13 +39,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none -- a local test run -- a fresh folder under the
-    system temp directory is registered as the context's checkpoint folder.
+    When a local session names none, a fresh folder under the system temp directory
+    becomes the context's checkpoint folder; on a cluster that is an error.
     """
     path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carelake-ckpt-"))
         path = spark.sparkContext.getCheckpointDir()
     return path
