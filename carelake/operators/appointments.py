@@ -24,12 +24,15 @@ def _no_show():
 def noshow_by_specialty(appointments: DataFrame, doctors: DataFrame | None = None, min_n: int = 50) -> DataFrame:
     """No-show and cancellation rates by doctor specialty, appointment type and visit type.
 
-    ``doctors`` maps ``doctor_id`` to ``specialization``; without a staff
-    directory every appointment falls under specialty 'Unknown'.
+    ``doctors`` maps ``doctor_id`` to ``specialization``, whose spellings are
+    folded to the most common one. Unlisted doctors fall under 'Unknown'.
     """
     a = _appts(appointments, "doctor_id", "appointment_type", "visit_type")
     if doctors is not None:
-        a = a.join(doctors.select("doctor_id", "specialization").dropDuplicates(["doctor_id"]), "doctor_id", "left")
+        folded = F.lower(F.trim("specialization"))
+        usual = doctors.groupBy(folded.alias("folded")).agg(F.mode(F.trim("specialization"), True).alias("usual"))
+        named = doctors.join(usual, folded == F.col("folded")).select("doctor_id", F.col("usual").alias("specialization"))
+        a = a.join(named.dropDuplicates(["doctor_id"]), "doctor_id", "left")
     else:
         a = a.withColumn("specialization", F.lit(None).cast("string"))
     g = a.groupBy(F.coalesce(F.col("specialization"), F.lit("Unknown")).alias("specialization"), "appointment_type",
@@ -190,7 +193,8 @@ FROM g
 
 
 def run_noshow_by_specialty(spark: SparkSession, root: str) -> DataFrame:
-    return noshow_by_specialty(Tables(spark, root).appointments)
+    t = Tables(spark, root)
+    return noshow_by_specialty(t.appointments, t.doctors)
 
 
 def run_noshow_by_slot(spark: SparkSession, root: str) -> DataFrame:
