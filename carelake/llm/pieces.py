@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import cycle, islice
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ SPACE = "▁"  # stands for a blank in the vocabulary
 SPLIT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 VARIANTS = 4  # different segmentations that one word can get under one seed
 DROPOUT = 0.1
+PLACE_BITS = 32  # of a merge candidate's number; the rank of its piece stands above them
+PLACE = (1 << PLACE_BITS) - 1
 REMEMBERED = 400_000  # words of each variant that a Python worker keeps at a time
 
 
@@ -38,7 +41,9 @@ class Vocabulary:
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = {i for i in every if model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i)}
         self.ids = {model.id_to_piece(i): i for i in every if i not in special}
-        self.rank = {p: (-model.get_score(i), i) for p, i in self.ids.items()}
+        ranked = sorted(self.ids, key=lambda p: (-model.get_score(self.ids[p]), self.ids[p]))
+        self.rank = {p: r << PLACE_BITS for r, p in enumerate(ranked, 1)}
+        self.size = [0, *map(len, ranked)]
         self.data = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
         for b, i in enumerate(self.byte_ids):
             self.data[i] = bytes([b])
@@ -56,43 +61,43 @@ def _restored(state: dict) -> Vocabulary:
 def segment(word: str, vocab: Vocabulary, key: int, dropout: float) -> list[int]:
     """Ids of one word: the best-ranked neighbouring pair merges first, unless its keyed hash drops the merge.
 
-    Candidates wait in an agenda by rank and position. A candidate is dropped when the hash of the key, its piece
-    and its position falls below ``dropout``. Characters that the vocabulary lacks become their UTF-8 bytes.
+    Candidates wait in an agenda, each as one number: the rank of the piece it makes, then the place it starts at. A
+    candidate is dropped when the keyed hash of that number falls below ``dropout``. It is out of date when the two
+    parts at its place no longer add up to its piece. Characters that the vocabulary lacks become their UTF-8 bytes.
     """
-    parts: list[str | None] = list(word)
-    n = len(parts)
-    left, right, agenda = list(range(-1, n - 1)), list(range(1, n + 1)), []
-    rank = vocab.rank
+    n = len(word)
+    rank, size = vocab.rank.get, vocab.size
+    parts: list[str | None] = [*word, None]
+    left, right = list(range(-1, n)), list(range(1, n + 2))
+    agenda = [r + i for i, r in enumerate(map(rank, map(add, word, word[1:]))) if r]
+    heapify(agenda)
     bar = int(dropout * (1 << 32))
 
-    for i in range(n - 1):
-        if found := rank.get(parts[i] + parts[i + 1]):
-            agenda.append((found[0], i, found[1], 1, 1))
-    heapq.heapify(agenda)
     while agenda:
-        _, i, piece, a, b = heapq.heappop(agenda)
+        candidate = heappop(agenda)
+        i = candidate & PLACE
         j = right[i]
-        if parts[i] is None or j >= n or len(parts[i]) != a or len(parts[j]) != b:
+        a, b = parts[i], parts[j] if j < n else None
+        if a is None or b is None or len(a) + len(b) != size[candidate >> PLACE_BITS]:
             continue
-        if bar and ((piece * 0x9E3779B1 ^ i * 0x85EBCA77 ^ key) * 0xC2B2AE3D27D4EB4F >> 29 & 0xFFFFFFFF) < bar:
+        if bar and ((candidate ^ key) * 0x9E3779B97F4A7C15 >> 29 & 0xFFFFFFFF) < bar:
             continue
-        parts[i] += parts[j]
+        parts[i] = a = a + b
         parts[j] = None
         right[i] = k = right[j]
         if k < n:
             left[k] = i
-            if found := rank.get(parts[i] + parts[k]):
-                heapq.heappush(agenda, (found[0], i, found[1], a + b, len(parts[k])))
+            if r := rank(a + parts[k]):
+                heappush(agenda, r + i)
         h = left[i]
-        if h >= 0 and (found := rank.get(parts[h] + parts[i])):
-            heapq.heappush(agenda, (found[0], h, found[1], len(parts[h]), a + b))
-    out = []
-    for p in parts:
-        if p is not None:
-            if (i := vocab.ids.get(p)) is not None:
-                out.append(i)
-            else:
-                out += [vocab.byte_ids[b] for b in p.encode()]
+        if h >= 0 and (r := rank(parts[h] + a)):
+            heappush(agenda, r + h)
+    out, ids = [], vocab.ids
+    for p in filter(None, parts):
+        if p in ids:
+            out.append(ids[p])
+        else:
+            out += [vocab.byte_ids[b] for b in p.encode()]
     return out
 
 
