@@ -24,6 +24,10 @@ VARIANTS = 4  # different segmentations that one word can get under one seed
 DROPOUT = 0.1
 PLACE_BITS = 32  # of a merge candidate's number; the rank of its piece stands above them
 PLACE = (1 << PLACE_BITS) - 1
+NEVER = 1 << 62  # the number of a pair that does not merge
+MIX = 0x9E3779B97F4A7C15
+TOGETHER = 4096  # words that are segmented side by side
+SHORT = 32  # characters up to which they are
 REMEMBERED = 400_000  # words of each variant that a Python worker keeps at a time
 
 
@@ -44,6 +48,16 @@ class Vocabulary:
         ranked = sorted(self.ids, key=lambda p: (-model.get_score(self.ids[p]), self.ids[p]))
         self.rank = {p: r << PLACE_BITS for r, p in enumerate(ranked, 1)}
         self.size = [0, *map(len, ranked)]
+        self.made = np.array([0, *(self.ids[p] for p in ranked)])
+        self.absent = len(every)  # stands for a part that is not there, or a character that the vocabulary lacks
+        self.letter = np.full(0x110000, self.absent)
+        for p, i in self.ids.items():
+            if len(p) == 1:
+                self.letter[ord(p)] = i
+        pairs = {self.ids[p[:k]] * self.absent + self.ids[p[k:]]: self.rank[p]
+                 for p in ranked for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids}
+        self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.merges = np.array([*(pairs[k] for k in sorted(pairs)), NEVER])
         self.data = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
         for b, i in enumerate(self.byte_ids):
             self.data[i] = bytes([b])
@@ -80,7 +94,7 @@ def segment(word: str, vocab: Vocabulary, key: int, dropout: float) -> list[int]
         a, b = parts[i], parts[j] if j < n else None
         if a is None or b is None or len(a) + len(b) != size[candidate >> PLACE_BITS]:
             continue
-        if bar and ((candidate ^ key) * 0x9E3779B97F4A7C15 >> 29 & 0xFFFFFFFF) < bar:
+        if bar and ((candidate ^ key) * MIX >> 29 & 0xFFFFFFFF) < bar:
             continue
         parts[i] = a = a + b
         parts[j] = None
@@ -101,19 +115,78 @@ def segment(word: str, vocab: Vocabulary, key: int, dropout: float) -> list[int]
     return out
 
 
+def segment_all(words: list[str], vocab: Vocabulary, key: int, dropout: float) -> list[bytes]:
+    """The ids that :func:`segment` gives for each of some short words, found side by side.
+
+    Every word has a row with its parts and its agenda; each step takes the best candidate of every row that has one.
+    Words with characters that the vocabulary lacks go to :func:`segment`.
+    """
+    n, width = len(words), max(map(len, words)) + 1  # the last column is the neighbour of both ends
+    codes = np.array(words, f"U{width}").view(np.uint32).reshape(n, width)
+    outside = np.arange(width) >= np.fromiter(map(len, words), np.int64, n)[:, None]
+    part = np.where(outside, vocab.absent, vocab.letter[codes])
+    unknown = np.flatnonzero(((part == vocab.absent) & ~outside).any(axis=1))
+    bar, key64 = np.uint64(int(dropout * (1 << 32))), np.uint64(key)
+
+    def candidates(a: np.ndarray, b: np.ndarray, place: np.ndarray) -> np.ndarray:
+        pair = a * vocab.absent + b
+        at = np.searchsorted(vocab.pairs, pair)
+        found = (vocab.pairs[at] == pair) & (a < vocab.absent) & (b < vocab.absent)
+        number = np.where(found, vocab.merges[at] + place, NEVER)
+        if bar:
+            draw = (number.view(np.uint64) ^ key64) * np.uint64(MIX) >> np.uint64(29) & np.uint64(0xFFFFFFFF)
+            number[draw < bar] = NEVER
+        return number
+
+    columns = np.arange(width)
+    agenda = np.full((n, width), NEVER)
+    agenda[:, :-1] = candidates(part[:, :-1], part[:, 1:], columns[:-1])
+    left = np.tile((columns - 1) % width, n)
+    right = np.tile((columns + 1) % width, n)
+    flat, waiting = part.reshape(-1), agenda.reshape(-1)
+    rows = np.arange(n)
+    while len(rows):
+        i = agenda[rows].argmin(axis=1)
+        row = rows * width
+        best = waiting[row + i]
+        going = best < NEVER
+        rows, row, i, best = rows[going], row[going], i[going], best[going]
+        here = row + i
+        gone = row + right[here]
+        after = right[gone]
+        before = left[here]
+        made = vocab.made[best >> PLACE_BITS]
+        flat[here], flat[gone], waiting[gone] = made, vocab.absent, NEVER
+        right[here] = after
+        left[row + after] = i
+        waiting[here] = candidates(made, flat[row + after], i)
+        waiting[row + before] = candidates(flat[row + before], made, before)
+    kept = part != vocab.absent
+    data = part[kept].astype(np.int32).tobytes()
+    ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+    out = [data[x:y] for x, y in zip([0, *ends], ends)]
+    for w in unknown.tolist():
+        out[w] = np.array(segment(words[w], vocab, key, dropout), np.int32).tobytes()
+    return out
+
+
 class Memory(dict):
     """Segmentations of the words seen so far under one key; forgets them all when it is full."""
 
     def __init__(self, vocab: Vocabulary, key: int, dropout: float):
         self.vocab, self.key, self.dropout = vocab, key, dropout
 
-    def __missing__(self, word: str) -> bytes:
+    def learn(self, words: set[str]) -> None:
+        """Segments the short ones of ``words`` that are not known yet."""
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(segment(word, self.vocab, self.key, self.dropout), np.int32).tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        new = sorted((w for w in words if w not in self and len(w) <= SHORT), key=len)
+        for at in range(0, len(new), TOGETHER):
+            part = new[at:at + TOGETHER]
+            self.update(zip(part, segment_all(part, self.vocab, self.key, self.dropout)))
+
+    def __missing__(self, word: str) -> bytes:
+        return np.array(segment(word, self.vocab, self.key, self.dropout), np.int32).tobytes()
 
 
 class Encoder:
@@ -125,22 +198,35 @@ class Encoder:
                          for v in range(variants if dropout else 1)]
         self.literal = np.array([vocab.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        start = xxhash.xxh64_intdigest(text, self.seed) % len(self.memories)
-        order = islice(cycle(self.memories), start, None)
+    def words(self, text: str) -> list[str]:
+        """The words of a text, each with the blanks before it; an empty one stands for the blank's sign itself."""
         out = []
-        for n, part in enumerate(text.split(SPACE)):  # the sign itself, in a text, is no blank
+        for n, part in enumerate(text.split(SPACE)):
             if n:
-                out.append(self.literal)
+                out.append("")
             part = part if n else " " + part
-            if "  " in part or not part:
-                words = SPLIT.findall(part.replace(" ", SPACE))
+            if "  " in part:
+                out += SPLIT.findall(part.replace(" ", SPACE))
             else:
-                words = part.replace(" ", " " + SPACE).replace("\n", " \n ").split(" ")
-            out += [m[w] for m, w in zip(order, words) if w]
-        return np.frombuffer(b"".join(out), np.int32)
+                out += filter(None, part.replace(" ", " " + SPACE).replace("\n", " \n ").split(" "))
+        return out
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text. New words of all the texts are segmented together."""
+        split = [self.words(t) if t else [] for t in texts]
+        n = len(self.memories)
+        starts = [xxhash.xxh64_intdigest(t, self.seed) % n for t in texts]
+        for v, memory in enumerate(self.memories):
+            memory.learn(set().union(*(words[(v - start) % n::n] for words, start in zip(split, starts))))
+            memory[""] = self.literal
+        out = []
+        for words, start in zip(split, starts):
+            order = islice(cycle(self.memories), start, None)
+            out.append(np.frombuffer(b"".join([m[w] for m, w in zip(order, words)]), np.int32))
+        return out
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
 
 def decode(ids: np.ndarray, vocab: Vocabulary) -> str:
@@ -163,7 +249,7 @@ def encode(docs: DataFrame, path: str | None = None, seed: int = 0, dropout: flo
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 texts = part.column(1).to_pylist()
-                ids = [encoder.encode(t or "") for t in texts]
+                ids = encoder.encode_all([t or "" for t in texts])
                 same = [not t or decode(i, vocab.value) == t for t, i in zip(texts, ids)]
                 ends = np.cumsum([0, *map(len, ids)])
                 starts = pa.array(ends, pa.int32(), mask=np.array([t is None for t in texts] + [False]))

@@ -31,6 +31,14 @@ def test_round_trip(text):
     assert pieces.decode(pieces.Encoder(vocab, 3, 0.4).encode(text), vocab) == text
 
 
+@pytest.mark.parametrize("dropout", [0, 0.1, 0.6])
+def test_side_by_side_equals_word_by_word(vocab, dropout):
+    words = sorted({"▁" * k + w[a:] for t in TEXTS for w in t.split() for a in range(3) for k in (0, 1, 2)
+                    if 0 < len(w[a:]) < 30} | {"▁readmission", "internationalization", "\0", "a\0", "\n"})
+    one = [pieces.segment(w, vocab, 2**63 + 12345, dropout) for w in words]
+    assert [np.frombuffer(b, np.int32).tolist() for b in pieces.segment_all(words, vocab, 2**63 + 12345, dropout)] == one
+
+
 def test_seeds_vary_the_segmentation(vocab):
     text = "the patients were readmitted after the operation " * 5
     runs = [pieces.Encoder(vocab, seed, 0.3).encode(text).tolist() for seed in (1, 1, 2)]
