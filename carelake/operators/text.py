@@ -311,7 +311,7 @@ def with_risk_factors(df: DataFrame, text: Column, rules=RISK_RULES, cues=NEGATI
         surviving = F.filter(hits, lambda m: ~F.exists(F.col("_cues"),
                                                        lambda c: (c["s"] >= m["s"] - lookback) & (c["e"] <= m["s"])))
         present = (F.size(surviving) > 0) & ~F.col(f"_v{idx[0]}")
-        smoking = factor.startswith("smoking") or factor == "pack_years"
+        smoking = factor.startswith("smoking")
         out.append(F.struct(F.lit(factor).alias("factor"), F.lit(float(weight)).alias("weight"),
                             F.lower(F.try_element_at(surviving, F.lit(1))["t"]).alias("evidence"),
                             (F.col("_pack") if smoking else F.lit(None).cast("int")).alias("pack_years"),
@@ -414,8 +414,29 @@ def evaluate_coding(notes: DataFrame, diagnoses: DataFrame, codebook=ICD_CODEBOO
     return per.unionByName(mean)
 
 
+# Roll-up flags of a note, and the risk factors that set them.
+RISK_FLAGS = {
+    "smoking_current": ["smoking_current"], "smoking_former": ["smoking_former"], "alcohol_use": ["alcohol_use"],
+    "drug_use": ["drug_use"], "family_hx": ["family_cancer", "family_heart_disease", "family_diabetes"],
+    "noncompliant": ["noncompliant"], "fall_risk": ["fall_risk"],
+    "sdoh_flag": ["homelessness", "food_insecurity", "transport_barrier"],
+}
+
+
+def note_risk_flags(notes: DataFrame, rules=RISK_RULES, flags=RISK_FLAGS) -> DataFrame:
+    """Eight social and behavioural flags per note, true if the note has one of the flag's risk factors."""
+    n = with_risk_factors(_notes(notes, "patient_id"), _text(), rules, name="f")
+    names = F.transform("f", lambda x: x["factor"])
+    return _once(n.select("note_id", "patient_id", *[F.arrays_overlap(names, F.array(*map(F.lit, factors))).alias(flag)
+                                                     for flag, factors in flags.items()]))
+
+
 # ---------------------------------------------------------------- jobs
 
+def run_note_risk_flags(spark: SparkSession, root: str) -> DataFrame:
+    return note_risk_flags(Tables(spark, root).clinical_notes)
+
+
 def run_extract_entities(spark: SparkSession, root: str) -> DataFrame:
     return extract_entities(Tables(spark, root).clinical_notes)
 
