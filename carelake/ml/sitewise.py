@@ -1,90 +1,70 @@
 """Site-wise (federated-style) training of a logistic readmission model across hospitals.
 
-Each round, every hospital starts from the global weights and runs a few
-epochs on its own training rows; the new global weights are the row-count
-weighted mean of the site weights. Sites are split into hash shards so no
-pandas group holds more than ``max_rows`` rows (a shard's update is weighted
-by its rows, like a site). This is a training scheme, not an isolation boundary.
+Each round, every hospital starts from the global weights and runs a few epochs on its own training rows; the new
+global weights are the row-count weighted mean of the site weights. An epoch is one gradient step over all rows of a
+site, summed by Spark, so hospitals of any size are treated alike. This is a training scheme, not an isolation boundary.
 """
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carelake.ml.models import READMISSION_NUMERIC, SEED, _job_dir
 from carelake.operators import features as feat
-from carelake.session import ship_package
 from carelake.sources.tables import Tables, once
 
-UPDATE_SCHEMA = "site string, shard int, n long, w string"
 
+def _weight_rows(spark: SparkSession, weights: dict) -> DataFrame:
+    """``site, scheme, w`` from ``{(site, scheme): weights}``; Spark knows the size of an Arrow table and broadcasts it."""
+    sites, schemes = zip(*weights)
+    return spark.createDataFrame(pa.table({"site": sites, "scheme": schemes, "w": [w.tolist() for w in weights.values()]}))
 
-def _local_update(cols, epochs: int, lr: float, batch: int, weights_by_site: dict, default):
-    def update(pdf: pd.DataFrame) -> pd.DataFrame:
-        site = pdf["site"].iloc[0]
-        w = np.array(weights_by_site.get(site, default), dtype=float)
-        x = np.c_[np.ones(len(pdf)), pdf[cols].to_numpy(dtype=float)]
-        y = pdf["label"].to_numpy(dtype=float)
-        order = np.argsort(pdf["u"].to_numpy())
-        for _ in range(epochs):
-            for s in range(0, len(order), batch):
-                b = order[s:s + batch]
-                p = 1.0 / (1.0 + np.exp(-x[b] @ w))
-                w -= lr * x[b].T @ (p - y[b]) / len(b)
-        return pd.DataFrame({"site": [site], "shard": [int(pdf["shard"].iloc[0])], "n": [len(pdf)],
-                             "w": [json.dumps(w.tolist())]})
-
-    return update
-
-
-def _round(train: DataFrame, cols, epochs, lr, batch, weights_by_site, default):
-    out = train.groupBy("site", "shard").applyInPandas(
-        _local_update(cols, epochs, lr, batch, weights_by_site, default), UPDATE_SCHEMA).collect()
-    per_site = {}
-    for r in out:
-        n, w = r["n"], np.array(json.loads(r["w"]))
-        acc = per_site.setdefault(r["site"], [0, np.zeros_like(w)])
-        acc[0] += n
-        acc[1] += n * w
-    return {s: (n, tot / n) for s, (n, tot) in per_site.items()}
-
-
-def _scores(test: DataFrame, cols, weights_by_site: dict, scheme: str) -> DataFrame:
-    spark = test.sparkSession
-    rows = [(s, scheme, json.dumps(list(map(float, w)))) for s, w in weights_by_site.items()]
-    wdf = spark.createDataFrame(rows, "site string, scheme string, w string").withColumn(
-        "w", F.from_json("w", "array<double>"))
-    j = test.join(wdf, "site")
-    z = F.col("w")[0] + sum(F.col("w")[i + 1] * F.col(c) for i, c in enumerate(cols))
-    return j.select("site", "scheme", "label", (1 / (1 + F.exp(-z))).alias("probability"))
-
-
-def grouped_auc(scored: DataFrame, keys) -> DataFrame:
-    """Exact ROC AUC per group (ties count half), from per-score counts and running totals per group."""
+
+def _probability(cols) -> Column:
+    return 1 / (1 + F.exp(-(F.col("w")[0] + sum(F.col("w")[i + 1] * F.col(c) for i, c in enumerate(cols)))))
+
+
+def _epoch(train: DataFrame, cols, weights: dict, lr: float) -> dict:
+    """The weights after one gradient step on all rows of each site."""
+    error = train.join(_weight_rows(train.sparkSession, weights), "site").withColumn("e", _probability(cols) - F.col("label"))
+    slopes = error.groupBy("site", "scheme").agg(F.array(F.avg("e"), *[F.avg(F.col("e") * F.col(c)) for c in cols]).alias("g"))
+    return weights | {(r.site, r.scheme): weights[r.site, r.scheme] - lr * np.array(r.g) for r in slopes.collect()}
+
+
+def _scores(test: DataFrame, cols, weights: dict) -> DataFrame:
+    return test.join(_weight_rows(test.sparkSession, weights), "site").select(
+        "site", "scheme", "label", _probability(cols).alias("probability"))
+
+
+def grouped_auc(scored: DataFrame, keys, ranges: int = 1000) -> DataFrame:
+    """Exact ROC AUC per group (ties count half).
+
+    Positives above a score are those of the higher score ranges plus those above it in its own range, so a large
+    group is spread over as many tasks as it has ranges.
+    """
     g = scored.groupBy(*keys, "probability").agg(F.count_if(F.col("label") == 1).alias("pos"),
                                                  F.count_if(F.col("label") == 0).alias("neg"))
-    w = Window.partitionBy(*keys).orderBy(F.col("probability").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    g = g.withColumn("above", F.coalesce(F.sum("pos").over(w), F.lit(0)))
+    g = g.withColumn("range", F.floor(F.col("probability") * ranges))
+    higher = Window.partitionBy(*keys).orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    before = g.groupBy(*keys, "range").agg(F.sum("pos").alias("n")).withColumn("before", F.sum("n").over(higher)).drop("n")
+    inside = Window.partitionBy(*keys, "range").orderBy(F.desc("probability")).rowsBetween(Window.unboundedPreceding, -1)
+    g = g.withColumn("inside", F.sum("pos").over(inside)).join(before, [*keys, "range"])
+    above = F.coalesce("before", F.lit(0)) + F.coalesce("inside", F.lit(0))
     return g.groupBy(*keys).agg(
         F.sum(F.col("pos") + F.col("neg")).alias("test_rows"),
-        F.try_divide(F.sum(F.col("neg") * (F.col("above") + F.col("pos") / 2.0)),
+        F.try_divide(F.sum(F.col("neg") * (above + F.col("pos") / 2.0)),
                      (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
 
 
-def sitewise_training(features: DataFrame, sites: DataFrame, rounds: int = 15, epochs: int = 5, lr: float = 0.1,
-                      batch: int = 64, max_rows: int = 50_000):
+def sitewise_training(features: DataFrame, sites: DataFrame, rounds: int = 15, epochs: int = 5, lr: float = 1.0):
     """Returns ((site, scheme, test_rows, auc) rows, per-round global AUC rows)."""
-    spark = features.sparkSession
-    ship_package(spark)
     cols = [c for c in READMISSION_NUMERIC if c != "surgery"]
     f = features.join(sites, "admission_id").select("admission_id", "site", "label",
                                                     *[F.col(c).cast("double").alias(c) for c in cols])
@@ -95,34 +75,29 @@ def sitewise_training(features: DataFrame, sites: DataFrame, rounds: int = 15, e
     std = [((F.coalesce(F.col(c), F.lit(stats[c]["m"] or 0.0)) - (stats[c]["m"] or 0.0)) / (stats[c]["s"] or 1.0)).alias(c)
            for c in cols]
     site_rows = {r["site"]: r["n"] for r in train.groupBy("site").agg(F.count(F.lit(1)).alias("n")).collect()}
-    f = f.select("admission_id", "site", "label", "u", "is_test", *std)
-    shard_of = F.pmod(F.xxhash64("admission_id", F.lit(SEED + 1)), F.lit(1 << 20))
-    n_shards = {s: max(1, -(-n // max_rows)) for s, n in site_rows.items()}
-    shard_map = F.create_map(*[x for s, k in n_shards.items() for x in (F.lit(s), F.lit(k))])
-    f = f.withColumn("shard", F.pmod(shard_of, F.coalesce(shard_map[F.col("site")], F.lit(1))).cast("int")).persist()
+    f = f.select("site", "label", "is_test", *std).persist()
     train, test = f.where(~F.col("is_test")), f.where(F.col("is_test"))
-    d = len(cols) + 1
-    global_w = np.zeros(d)
-    local_w = {s: np.zeros(d) for s in site_rows}
-    history = []
-    for r in range(rounds):
-        fed = _round(train, cols, epochs, lr, batch, {s: global_w for s in site_rows}, global_w)
-        total = sum(n for n, _ in fed.values())
-        global_w = sum(n * w for n, w in fed.values()) / total
-        loc = _round(train, cols, epochs, lr, batch, local_w, np.zeros(d))
-        local_w = {s: w for s, (_, w) in loc.items()}
-        g = grouped_auc(_scores(test, cols, {s: global_w for s in site_rows}, "sitewise").withColumn("all", F.lit(1)),
-                        ["all"]).first()
-        history.append((r + 1, float(g["auc"]) if g and g["auc"] is not None else None))
+    start = np.zeros(len(cols) + 1)
+    weights = {(site, "local"): start for site in site_rows}
+    after_round = []
+    for _ in range(rounds):
+        weights |= {(site, "sitewise"): start for site in site_rows}
+        for _ in range(epochs):
+            weights = _epoch(train, cols, weights, lr)
+        start = sum(n * weights[site, "sitewise"] for site, n in site_rows.items()) / max(1, sum(site_rows.values()))
+        after_round.append(start)
+    weights |= {(site, "sitewise"): start for site in site_rows}
+    by_round = _scores(test, cols, {(site, str(r)): w for r, w in enumerate(after_round, 1) for site in site_rows})
+    history = grouped_auc(by_round, ["scheme"]).select(F.col("scheme").cast("int").alias("round"),
+                                                       F.col("auc").alias("global_auc"))
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(train)
     pooled = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(vec)
     pooled_scores = pooled.transform(VectorAssembler(inputCols=cols, outputCol="features").transform(test)).select(
         "site", F.lit("pooled").alias("scheme"), "label", vector_to_array("probability")[1].alias("probability"))
-    scored = (_scores(test, cols, {s: global_w for s in site_rows}, "sitewise")
-              .unionByName(_scores(test, cols, local_w, "local")).unionByName(pooled_scores))
+    scored = _scores(test, cols, weights).unionByName(pooled_scores)
     result = grouped_auc(scored, ["site", "scheme"]).select("site", "scheme", F.col("test_rows").cast("bigint"), "auc")
     f.unpersist()
-    return result, spark.createDataFrame(history, "round int, global_auc double")
+    return result, history
 
 
 def run_sitewise_readmission_training(spark: SparkSession, root: str) -> DataFrame:

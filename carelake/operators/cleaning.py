@@ -22,6 +22,7 @@ from carelake.functions.common import (
     rdiv,
     ts_lit,
 )
+from carelake.session import input_dir
 from carelake.sources.tables import Tables
 
 ETL_VERSION = "1.0"
@@ -253,8 +254,18 @@ def retention_flags(frames: dict, as_of=DEFAULT_AS_OF, years: int = 7, specs=RET
 
 # ---------------------------------------------------------------- jobs
 
+def processed(df: DataFrame, root: str, table: str) -> DataFrame:
+    """Replace a table of the input's processed zone by ``df`` and read it back."""
+    path = f"{input_dir(df.sparkSession, 'processed', root)}/{table}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_clean_patients(spark: SparkSession, root: str) -> DataFrame:
-    return clean_patients(Tables(spark, root).patients)
+    """Clean the patients, store them in the processed zone with their load report, and return the stored rows."""
+    cleaned = processed(clean_patients(Tables(spark, root).patients), root, "patients")
+    processed(patient_load_report(cleaned), root, "_patient_load_report")
+    return cleaned
 
 
 def run_patient_load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -262,11 +273,11 @@ def run_patient_load_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_clean_admissions(spark: SparkSession, root: str) -> DataFrame:
-    return clean_admissions(Tables(spark, root).admissions)
+    return processed(clean_admissions(Tables(spark, root).admissions), root, "admissions")
 
 
 def run_clean_labs(spark: SparkSession, root: str) -> DataFrame:
-    return clean_labs(Tables(spark, root).lab_results)
+    return processed(clean_labs(Tables(spark, root).lab_results), root, "lab_results")
 
 
 def run_flag_lab_ranges(spark: SparkSession, root: str) -> DataFrame:

@@ -9,30 +9,24 @@ setting; no key is built into the code.
 from __future__ import annotations
 
 import hashlib
-import os
-import secrets
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.common import DEFAULT_AS_OF, ts_lit
 from carelake.operators.cleaning import current_patients
-from carelake.session import work_dir
+from carelake.session import input_dir, work_dir
 from carelake.sources.tables import Tables, once
 
 KEY_SETTING = "spark.carelake.privacy.key"
 
 
 def session_key(spark: SparkSession) -> str:
-    """The configured privacy key; a random key for this session when none is configured.
-
-    A random key keeps pseudonyms consistent within the session only; set the
-    key explicitly for pseudonyms that stay stable across loads.
-    """
+    """The configured privacy key. Pseudonyms and stored ciphertext depend on it, so it is never made up here."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
-        key = secrets.token_hex(32)
-        spark.conf.set(KEY_SETTING, key)
+        raise ValueError(f"set {KEY_SETTING} to the privacy key")
     return key
 
 
@@ -160,6 +154,18 @@ def erasure_audit(requests: DataFrame, patients: DataFrame, actor: str = "privac
                                     F.lit("right to erasure").alias("purpose")))
 
 
+def record_erasures(audit: DataFrame, path: str) -> None:
+    """Append the records of patients that the log does not hold yet, so a rerun adds none."""
+    try:
+        logged = audit.sparkSession.read.parquet(path).select("patient_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        audit = audit.join(logged, "patient_id", "left_anti").select(audit.columns)
+    audit.write.mode("append").parquet(path)
+
+
 # ---------------------------------------------------------------- role-based access
 
 ROLE_TABLES = {
@@ -267,7 +273,7 @@ def run_encrypt_patient_fields(spark: SparkSession, root: str, role: str = "phys
     """Encrypt, store, read back and decrypt the identifier columns for ``role``."""
     key = session_key(spark)
     p = Tables(spark, root).patients.select("patient_id", *ENCRYPTED_COLUMNS)
-    path = work_dir(spark, "encrypted_patients/" + hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12])
+    path = input_dir(spark, "encrypted_patients", root)
     encrypt_columns(p, ENCRYPTED_COLUMNS, key).write.mode("overwrite").parquet(path)
     return decrypt_columns(spark.read.parquet(path), ENCRYPTED_COLUMNS, key, role)
 
@@ -284,10 +290,9 @@ def run_erase_subjects(spark: SparkSession, root: str) -> DataFrame:
     """Erase the patients who have asked for it (rows flagged for erasure) and log each erasure."""
     p = Tables(spark, root).patients
     requests = p.where(F.coalesce(F.col("gdpr_erasure_flag"), F.lit(False))).select("patient_id").distinct()
-    base = work_dir(spark, "erasure/" + hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12])
-    erasure_audit(requests, p).write.mode("append").parquet(base + "/audit")
-    erased = erase_subjects(p, requests)
-    erased.write.mode("overwrite").parquet(base + "/patients")
+    base = input_dir(spark, "erasure", root)
+    erase_subjects(p, requests).write.mode("overwrite").parquet(base + "/patients")
+    record_erasures(erasure_audit(requests, p), base + "/audit")
     return spark.read.parquet(base + "/patients").select("patient_id", "first_name", "last_name", "dob", "address_city",
                                                          "address_zip", "gdpr_erasure_flag", "updated_at")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carelake.functions.common import DEFAULT_AS_OF, date_lit, elapsed_days, fractional_years, rdiv, ts_lit
-from carelake.session import work_dir
+from carelake.session import input_dir
 from carelake.sources.tables import Tables
 from carelake.streaming.vitals import parse_vitals
 
@@ -536,7 +536,7 @@ def run_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     frames, missing = _present_frames(spark, root, SUITE_TABLES)
     results = run_suites(frames).cache()
     summary = quality_summary(results, missing)
-    save_quality_report(results, summary, work_dir(spark, "quality_reports"))
+    save_quality_report(results, summary, input_dir(spark, "quality_reports", root))
     return summary
 
 

@@ -28,7 +28,7 @@ from carelake.operators.text_lexicons import (
     RISK_TERMS,
     SECTION_HEADINGS,
 )
-from carelake.session import ship_package, work_dir
+from carelake.session import input_dir, ship_package
 from carelake.sources.tables import Tables, once
 
 FLAGS = "(?iU)"  # ignore case, Unicode word classes (as in Python's re on text)
@@ -476,7 +476,7 @@ def run_composite_risk(spark: SparkSession, root: str) -> DataFrame:
 def run_note_autocoding(spark: SparkSession, root: str) -> DataFrame:
     """Code the notes, store per-note results (marked with the model version) and the coverage summary."""
     coded = autocode_notes(Tables(spark, root).clinical_notes)
-    base = work_dir(spark, "note_autocoding")
+    base = input_dir(spark, "note_autocoding", root)
     coded.withColumn("model_version", F.lit(MODEL_VERSION)).withColumn("processed_at", F.current_timestamp()) \
         .write.mode("overwrite").parquet(base + "/notes")
     stored = spark.read.parquet(base + "/notes")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import zipfile
@@ -59,6 +60,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + "/" + name
 
 
+def input_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The :func:`work_dir` of a job for one input, so that other inputs keep theirs."""
+    return work_dir(spark, f"{name}/{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]}")
+
+
 _SHIPPED: set = set()
 
 

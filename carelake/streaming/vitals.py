@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 from carelake.functions.common import MICROS_PER_MINUTE, ts_lit
@@ -59,6 +60,10 @@ VITALS_SCHEMA = StructType([
     StructField("device_id", StringType()),
 ])
 
+# As parsed: text fields keep their JSON type until it is known to be text.
+_RAW_SCHEMA = StructType([StructField(f.name, VariantType() if f.dataType == StringType() else f.dataType)
+                          for f in VITALS_SCHEMA])
+
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 INGEST_COLUMNS = [
@@ -76,13 +81,21 @@ def parse_vitals(raw: DataFrame) -> DataFrame:
     own (JSON partial results), the others keep their values.
     """
     raw.sparkSession.conf.set("spark.sql.json.enablePartialResults", "true")
-    body = F.from_json(F.col("msg_value"), VITALS_SCHEMA, {"mode": "PERMISSIVE"})
-    ts = F.col("v.timestamp")
+    body = F.from_json(F.col("msg_value"), _RAW_SCHEMA, {"mode": "PERMISSIVE"})
+
+    def field(f: StructField):
+        value = F.col(f"v.{f.name}")
+        if f.dataType == StringType():
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        return value.alias(f.name)
+
+    ts = F.col("timestamp")
     event = F.when(ts.rlike(ISO_INSTANT), ts.try_cast("timestamp"))
     return raw.select(
         "msg_partition", "msg_offset", F.col("msg_timestamp").alias("kafka_timestamp"), "msg_key", "msg_value",
         body.alias("v"),
-    ).select("msg_partition", "msg_offset", "kafka_timestamp", "msg_key", "msg_value", "v.*", event.alias("event_timestamp"))
+    ).select("msg_partition", "msg_offset", "kafka_timestamp", "msg_key", "msg_value", *map(field, VITALS_SCHEMA)).select(
+        "*", event.alias("event_timestamp"))
 
 
 def enrich_vitals(df: DataFrame) -> DataFrame:
