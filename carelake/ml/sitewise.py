@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from carelake.ml.models import READMISSION_NUMERIC, SEED, _job_dir
 from carelake.operators import features as feat
+from carelake.session import checkpoint_dir
 from carelake.sources.tables import Tables, once
 
 
@@ -75,7 +76,8 @@ def sitewise_training(features: DataFrame, sites: DataFrame, rounds: int = 15, e
     std = [((F.coalesce(F.col(c), F.lit(stats[c]["m"] or 0.0)) - (stats[c]["m"] or 0.0)) / (stats[c]["s"] or 1.0)).alias(c)
            for c in cols]
     site_rows = {r["site"]: r["n"] for r in train.groupBy("site").agg(F.count(F.lit(1)).alias("n")).collect()}
-    f = f.select("site", "label", "is_test", *std).persist()
+    checkpoint_dir(f.sparkSession)
+    f = f.select("site", "label", "is_test", *std).checkpoint()  # keeps the plans of the many short steps small
     train, test = f.where(~F.col("is_test")), f.where(F.col("is_test"))
     start = np.zeros(len(cols) + 1)
     weights = {(site, "local"): start for site in site_rows}
@@ -96,7 +98,6 @@ def sitewise_training(features: DataFrame, sites: DataFrame, rounds: int = 15, e
         "site", F.lit("pooled").alias("scheme"), "label", vector_to_array("probability")[1].alias("probability"))
     scored = _scores(test, cols, weights).unionByName(pooled_scores)
     result = grouped_auc(scored, ["site", "scheme"]).select("site", "scheme", F.col("test_rows").cast("bigint"), "auc")
-    f.unpersist()
     return result, history
 
 
