@@ -408,6 +408,21 @@ def quality_summary(results: DataFrame, failed_tables=()) -> DataFrame:
                        F.when(F.col("failed") > 0, "FAIL").otherwise("PASS").alias("overall_status"))
 
 
+def failed_checks(results: DataFrame, failed_tables=()) -> DataFrame:
+    """The checks that failed, each with its value and a text that tells what is wrong.
+
+    Each of ``failed_tables``, whose suite could not run, gives one row without column and value.
+    """
+    told = F.concat_ws(" ", F.col("check_name"), F.lit("failed with value"), F.coalesce(F.col("value").cast("string"), F.lit("null")),
+                       F.concat(F.lit("against "), F.col("threshold").cast("string")), F.col("details"))
+    out = results.where(F.col("status") == "FAIL").select("table_name", "check_name", "column_name", "value", told.alias("details"))
+    for name in failed_tables:
+        out = out.union(results.sparkSession.range(1).select(
+            F.lit(name), F.lit("suite"), F.lit(None).cast("string"), F.lit(None).cast("double"),
+            F.lit(f"the checks of {name} could not run: there is no such table")))
+    return out
+
+
 def save_quality_report(results: DataFrame, summary: DataFrame, path: str, run_date=None) -> str:
     """Store the check results and summary together as a dated JSON report (one JSON line per row)."""
     stamp = (run_date or _dt.date.today()).strftime("%Y%m%d")
@@ -540,6 +555,11 @@ def run_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary
 
 
+def run_failed_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    frames, missing = _present_frames(spark, root, SUITE_TABLES)
+    return failed_checks(run_suites(frames), missing)
+
+
 def run_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     frames, _ = _present_frames(spark, root, SUITE_TABLES)  # the gate fails a table without a summary row
     return quality_gate(quality_summary(run_suites(frames)))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carelake.session import work_dir
+from carelake.session import finished, input_dir
 from carelake.sources.tables import Tables
 
 TRACKED = ["address_state", "address_city", "insurance_plan_type", "marital_status", "last_name"]
@@ -41,17 +40,11 @@ def scd2(feed: DataFrame, tracked=TRACKED, history: DataFrame | None = None) ->
 
 
 def run_patient_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed into the stored history (a new snapshot folder per load) and return the history."""
-    base = work_dir(spark, "patient_history/" + hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12])
-    pointer = base + "/CURRENT"
-    history = None
-    if os.path.exists(pointer):
-        with open(pointer) as fh:
-            history = spark.read.parquet(base + "/" + fh.read().strip())
-    merged = scd2(Tables(spark, root).patients, history=history)
-    n = len([d for d in os.listdir(base) if d.startswith("v")]) if os.path.isdir(base) else 0
-    target = f"v{n + 1:05d}"
-    merged.write.mode("errorifexists").parquet(base + "/" + target)
-    with open(pointer, "w") as fh:
-        fh.write(target)
-    return spark.read.parquet(base + "/" + target)
+    """Merge the feed into the latest finished snapshot of the history, store the result as the next one and return it."""
+    base = input_dir(spark, "patient_history", root)
+    loads = finished(spark, base)
+    history = spark.read.parquet(f"{base}/{loads[-1]}") if loads else None
+    number = int(loads[-1][1:].split("-")[0]) + 1 if loads else 1
+    target = f"{base}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    scd2(Tables(spark, root).patients, history=history).write.parquet(target)
+    return spark.read.parquet(target)

@@ -65,6 +65,19 @@ def input_dir(spark: SparkSession, name: str, root: str) -> str:
     return work_dir(spark, f"{name}/{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def finished(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables under ``folder`` that were written to the end, in order."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().getName() for f in found or [])
+
+
 _SHIPPED: set = set()
 
 

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from carelake.functions.common import MICROS_PER_MINUTE, ts_lit
-from carelake.session import use_utc, work_dir
+from carelake.session import exists, use_utc, work_dir
 from carelake.sources.tables import Tables, table_path
 
 FEED_SCHEMA = StructType([
@@ -316,7 +316,7 @@ def run_vitals_stream_windows(spark: SparkSession, root: str) -> DataFrame:
     feed = vitals_source(spark, table_path(root, "vitals_feed"))
     start_windows(feed, out, ckpt, once=True).awaitTermination()
     batch = vitals_windows(readings(Tables(spark, root).vitals_feed))
-    if not os.path.exists(out) and "://" not in out:
+    if not exists(spark, out):
         return batch
     emitted = spark.read.parquet(out)
     key = ["window_start", *WINDOW_KEYS]
