@@ -3,8 +3,6 @@
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from carelake.operators import dashboard, quality
 from carelake.plans import history
 from carelake.sources.tables import Tables
@@ -50,3 +48,11 @@ def test_history_is_found_again_and_a_repeated_load_changes_nothing(spark, sf001
     again = history.run_patient_history_scd2(spark, sf001)
     assert first.inputFiles() != again.inputFiles()
     assert first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+
+
+def test_views_can_be_published_again_and_read_by_name(spark, sf001):
+    dashboard.publish_views(spark, sf001)
+    counts = {r.view_name: r.row_count for r in dashboard.publish_views(spark, sf001).collect()}
+    assert set(counts) == set(dashboard.REPORTING_VIEWS)
+    for name, n in counts.items():
+        assert spark.sql(f"select count(*) from {name}").first()[0] == n
