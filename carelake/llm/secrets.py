@@ -13,6 +13,13 @@ from carelake.llm.shared import documents, stored
 SHORTEST = 16
 FORM = f"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 WORDING = "(?i)(key|token|secret|passw|pwd|auth|credential)"  # words that name a secret
+LEAST = 4  # characters of a value that such a word assigns
+NAMES = r"(?i:key|token|secret|passwd|password|passphrase|pwd|auth|credentials?)"
+QUOTED = rf"(?<=[\"'`])[^\s\"'`\\]{{{LEAST},}}(?=[\"'`\\])"
+BARE = rf"(?![=:>]|[a-z]+://)[^\s\"'`\\,;&<>(){{}}\[\]]{{{LEAST - 1},}}[^\s\"'`\\,;&<>(){{}}\[\].:]"
+ASSIGNING = rf"{NAMES}[\"'`\\]{{0,3}}\s{{0,2}}[=:]{{1,3}}>?\s{{0,2}}[\"'`\\]{{0,4}}"
+HERE = rf"[A-Za-z0-9+/_-]*{NAMES}=(?:{BARE})|{FORM}|(?<={ASSIGNING})(?:{QUOTED}|{BARE})"
+OPENING = "[=:>\"'`\\\\]"  # what may stand between a name and its value
 FORMATS = "^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]+|[rs]k_live_[A-Za-z0-9]+)$"
 SAMPLE = 20_000  # labelled findings that the forest is trained on, about, half of each label
 DICTIONARY = 300  # frequent words that the coverage is measured with
@@ -29,17 +36,32 @@ def dictionary(docs: DataFrame, size: int = DICTIONARY) -> list[str]:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, before, word, after, candidate`` for every word that holds a long run of key characters.
+    """``doc_id, at, before, word, after, candidate`` for every long run of key characters, and for every shorter value
+    that a credential word assigns.
 
-    ``at`` counts words from 0; ``before`` has up to two words and ``after`` one.
+    ``at`` counts words from 0. ``word`` is the part of the word from the end of the candidate before it; the first
+    candidate of a word has up to two words in ``before``, and each has one in ``after``.
     """
-    long_words = f"""
+    def parts(group: int) -> Column:
+        first = rf"(?<=^{OPENING}{{0,6}})(?:{QUOTED}|{BARE})"
+        whole = lambda found: F.lit(rf"(?s)\G.*?({found})[\"'`)\]}}]*")
+        return F.when(F.col("assigns"), F.regexp_extract_all("word", whole(f"{first}|{HERE}"), F.lit(group))).otherwise(
+            F.regexp_extract_all("word", whole(HERE), F.lit(group)))
+
+    names = docs.select("doc_id", "text", F.col("text").rlike(ASSIGNING).alias("names"))
+    chosen = f"""
         transform(array(split(text, '[\\\\x20\\\\x09-\\\\x0D]+')), words ->
-            transform(filter(sequence(0, size(words) - 1), i -> length(words[i]) >= {SHORTEST}), i -> struct(
+            transform(filter(sequence(0, size(words) - 1), i -> length(words[i]) >= {SHORTEST} or names
+                    and length(words[i]) >= {LEAST} and (contains(words[i], '=') or contains(words[i], ':')
+                        or get(words, i - 1) rlike '[=:]>?[^A-Za-z0-9]*$')), i -> struct(
                 i as at, concat_ws(' ', get(words, i - 2), get(words, i - 1)) as before, words[i] as word,
                 coalesce(get(words, i + 1), '') as after)))[0]"""
-    found = docs.select("doc_id", F.explode(F.expr(long_words)).alias("w")).select("doc_id", "w.*")
-    return found.withColumn("candidate", F.regexp_extract("word", FORM, 0)).filter("candidate <> ''")
+    found = names.select("doc_id", F.explode(F.expr(chosen)).alias("w")).select("doc_id", "w.*")
+    lead = F.concat_ws(" ", "before", F.regexp_extract("word", f"^{OPENING}*", 0))
+    each = found.withColumn("assigns", lead.rlike(f"{ASSIGNING}$")).select(
+        "*", F.posexplode(F.arrays_zip(parts(0).alias("part"), parts(1).alias("candidate"))).alias("nth", "p"))
+    return each.select("doc_id", "at", F.when(F.col("nth") == 0, F.col("before")).otherwise("").alias("before"),
+                       F.col("p.part").alias("word"), "after", F.col("p.candidate").alias("candidate"))
 
 
 def with_features(found: DataFrame, words: list[str]) -> DataFrame:
@@ -48,6 +70,8 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     def share(pattern: str) -> Column:
         return F.regexp_count("candidate", F.lit(pattern)) / F.length("candidate")
 
+    lead = F.expr("right(left(word, instr(word, candidate) - 1), 60)")
+    name = F.concat(F.regexp_extract(lead, "[^,;&?{]*$", 0), F.regexp_extract("candidate", "^[^=:]*[=:]", 0))
     common = "|".join(sorted(words, key=lambda w: (-len(w), w))) or "$^"
     uncovered = F.length(F.regexp_replace(F.lower("candidate"), common, ""))
     return found.withColumns({
@@ -56,8 +80,8 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "transitions": share("[A-Za-z][0-9]") + share("[0-9][A-Za-z]") + share("[a-z][A-Z]"),
         "coverage": 1 - uncovered / F.length("candidate"),
         "path": F.regexp_count("word", F.lit("[/.]")).cast("double"),
-        "named": F.concat_ws(" ", "before", F.regexp_extract("word", "^[^=:]*[=:]", 0)).rlike(WORDING).cast("double"),
-        "assigned": F.concat_ws(" ", "before", "word").rlike("[=:]").cast("double"),
+        "named": F.concat_ws(" ", "before", name).rlike(WORDING).cast("double"),
+        "assigned": F.concat_ws(" ", "before", lead, "candidate").rlike("[=:]").cast("double"),
         "near": F.concat_ws(" ", "before", "after").rlike(rf"(?i)\b({common})\b").cast("double"),
     })
 

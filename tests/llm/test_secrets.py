@@ -36,3 +36,20 @@ def test_candidates_keep_their_surroundings(spark):
     docs = spark.createDataFrame([(1, "my  api\ntoken = 'abcdefghij0123456789' end", 0, 0)], SCHEMA)
     assert [tuple(r) for r in secrets.candidates(docs).collect()] == [
         (1, 4, "token =", "'abcdefghij0123456789'", "end", "abcdefghij0123456789")]
+
+
+def test_every_value_of_a_word_is_a_candidate(spark):
+    key = "ghp_" + "a1B2c3D4e5F6" * 3  # all keys and passwords here are invented
+    texts = {1: f"https://api.example.com/v1/accounts/list?access_token={key}",
+             2: f'{{"id":"0123456789abcdef0","token":"{key}","password":"Winter2024!"}}',
+             3: 'password = "Winter2024!" and pwd: Summer,2023 then password=Autumn2022! or secret =Spring21',
+             4: "the patient: admitted at 10:30 for a short stay", 5: ".a:" * 50_000}
+    docs = spark.createDataFrame([(i, t, 0, 0) for i, t in texts.items()], SCHEMA)
+    found = {}
+    for r in secrets.candidates(docs).orderBy("doc_id", "at").collect():
+        found.setdefault(r.doc_id, []).append(r.candidate)
+    assert found == {1: ["com/v1/accounts/list", f"access_token={key}"], 2: ["0123456789abcdef0", key, "Winter2024!"],
+                     3: ["Winter2024!", "Summer", "password=Autumn2022!", "Spring21"]}
+    named = {r.candidate: r.named for r in secrets.with_features(secrets.candidates(docs), []).collect()}
+    assert named[f"access_token={key}"] == named[key] == named["Winter2024!"] == 1
+    assert named["com/v1/accounts/list"] == named["0123456789abcdef0"] == 0
