@@ -23,15 +23,12 @@ OPENING = "[=:>\"'`\\\\]"  # what may stand between a name and its value
 FORMATS = "^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]+|[rs]k_live_[A-Za-z0-9]+)$"
 SAMPLE = 20_000  # labelled findings that the forest is trained on, about, half of each label
 DICTIONARY = 300  # frequent words that the coverage is measured with
-TEXTS = 2_000  # documents that the dictionary is counted in, about
 FEATURES = ["length", "digits", "capitals", "transitions", "coverage", "path", "named", "assigned", "near"]
 
 
 def dictionary(docs: DataFrame, size: int = DICTIONARY) -> list[str]:
-    """The most frequent words of three to eight letters in a bounded sample of the documents."""
-    count = docs.count()
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count // TEXTS))) == 0)
-    words = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,8}\b"), F.lit(0))).alias("w"))
+    """The most frequent words of three to eight letters in all documents; ties go to the first by alphabet."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,8}\b"), F.lit(0))).alias("w"))
     return [r.w for r in words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(size).collect()]
 
 

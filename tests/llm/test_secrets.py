@@ -53,3 +53,10 @@ def test_every_value_of_a_word_is_a_candidate(spark):
     named = {r.candidate: r.named for r in secrets.with_features(secrets.candidates(docs), []).collect()}
     assert named[f"access_token={key}"] == named[key] == named["Winter2024!"] == 1
     assert named["com/v1/accounts/list"] == named["0123456789abcdef0"] == 0
+
+
+def test_dictionary_counts_every_document(spark):
+    word = "translate(cast(id as string), '0123456789', 'abcdefghij') as text"
+    once, again = spark.range(1000, 9000), spark.range(1000, 9000, 400)
+    docs = once.union(again).selectExpr("id as doc_id", word)
+    assert secrets.dictionary(docs, 20) == sorted(r.text for r in again.selectExpr(word).collect())
