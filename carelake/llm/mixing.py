@@ -115,11 +115,15 @@ def mix(docs: DataFrame) -> DataFrame:
         (F.col("copies") * F.col("mix_size")).alias("taken"))
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken. Only narrow rows are shuffled, never texts."""
+def mixed(docs: DataFrame, numbered: bool = False) -> DataFrame:
+    """The documents of the mix, each as often as it is taken. Only narrow rows are shuffled, never texts.
+
+    With ``numbered``, a column ``copy`` counts the rows of each document from 1.
+    """
     ends = cutoffs(stored(drawn(docs.select("doc_id", "text", "source")).select("doc_id", "source", "mix_size", "mix_key"), "draws"))
     taken = decided(drawn(packed(docs, "doc_id", "text", "source")), ends).filter("copies > 0")
-    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+    rows = taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.select("doc.*", "copy") if numbered else rows.select("doc.*")
 
 
 def run_mix(spark: SparkSession, root: str) -> DataFrame:

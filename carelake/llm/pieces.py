@@ -6,7 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import cycle, islice
+from itertools import compress
 from operator import add
 
 import numpy as np
@@ -20,15 +20,15 @@ from carelake.llm.shared import documents, map_arrow
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a blank in the vocabulary
 SPLIT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-VARIANTS = 4  # different segmentations that one word can get under one seed
 DROPOUT = 0.1
 PLACE_BITS = 32  # of a merge candidate's number; the rank of its piece stands above them
 PLACE = (1 << PLACE_BITS) - 1
 NEVER = 1 << 62  # the number of a pair that does not merge
 MIX = 0x9E3779B97F4A7C15
+FULL = (1 << 64) - 1
 TOGETHER = 4096  # words that are segmented side by side
 SHORT = 32  # characters up to which they are
-REMEMBERED = 400_000  # words of each variant that a Python worker keeps at a time
+REMEMBERED = 1_600_000  # words that a Python worker keeps at a time
 
 
 def model_path(path: str | None = None) -> str:
@@ -72,12 +72,28 @@ def _restored(state: dict) -> Vocabulary:
     return self
 
 
+def mixed(number: int | np.ndarray) -> int | np.ndarray:
+    """64 evenly spread bits for each 64-bit number."""
+    if isinstance(number, int):
+        number = (number ^ number >> 32) * MIX & FULL
+        number = (number ^ number >> 29) * MIX & FULL
+        return number ^ number >> 32
+    number = (number ^ number >> np.uint64(32)) * np.uint64(MIX)
+    number = (number ^ number >> np.uint64(29)) * np.uint64(MIX)
+    return number ^ number >> np.uint64(32)
+
+
+def dropped(keys: np.ndarray, step: int, bar: int) -> np.ndarray:
+    """Whether the merge that comes up at ``step`` is dropped, for words with these keys."""
+    return mixed(keys + np.uint64(step * MIX & FULL)) >> np.uint64(32) < np.uint64(bar)
+
+
 def segment(word: str, vocab: Vocabulary, key: int, dropout: float) -> list[int]:
-    """Ids of one word: the best-ranked neighbouring pair merges first, unless its keyed hash drops the merge.
+    """Ids of one word: the best-ranked neighbouring pair merges first, unless the draw of its step drops the merge.
 
     Candidates wait in an agenda, each as one number: the rank of the piece it makes, then the place it starts at. A
-    candidate is dropped when the keyed hash of that number falls below ``dropout``. It is out of date when the two
-    parts at its place no longer add up to its piece. Characters that the vocabulary lacks become their UTF-8 bytes.
+    candidate is out of date when the two parts at its place no longer add up to its piece. The others are counted as
+    steps, and a step's candidate is dropped when the hash of ``key`` and step falls below ``dropout``. Characters that the vocabulary lacks become their UTF-8 bytes.
     """
     n = len(word)
     rank, size = vocab.rank.get, vocab.size
@@ -85,7 +101,7 @@ def segment(word: str, vocab: Vocabulary, key: int, dropout: float) -> list[int]
     left, right = list(range(-1, n)), list(range(1, n + 2))
     agenda = [r + i for i, r in enumerate(map(rank, map(add, word, word[1:]))) if r]
     heapify(agenda)
-    bar = int(dropout * (1 << 32))
+    bar, at = int(dropout * (1 << 32)), key
 
     while agenda:
         candidate = heappop(agenda)
@@ -94,7 +110,8 @@ def segment(word: str, vocab: Vocabulary, key: int, dropout: float) -> list[int]
         a, b = parts[i], parts[j] if j < n else None
         if a is None or b is None or len(a) + len(b) != size[candidate >> PLACE_BITS]:
             continue
-        if bar and ((candidate ^ key) * MIX >> 29 & 0xFFFFFFFF) < bar:
+        draw, at = at, at + MIX & FULL
+        if bar and mixed(draw) >> 32 < bar:
             continue
         parts[i] = a = a + b
         parts[j] = None
@@ -115,8 +132,8 @@ def segment(word: str, vocab: Vocabulary, key: int, dropout: float) -> list[int]
     return out
 
 
-def segment_all(words: list[str], vocab: Vocabulary, key: int, dropout: float) -> list[bytes]:
-    """The ids that :func:`segment` gives for each of some short words, found side by side.
+def segment_all(words: list[str], vocab: Vocabulary, key: int | np.ndarray, dropout: float) -> list[bytes]:
+    """The ids that :func:`segment` gives for each of some short words, found side by side, with one key or one for each.
 
     Every word has a row with its parts and its agenda; each step takes the best candidate of every row that has one.
     Words with characters that the vocabulary lacks go to :func:`segment`.
@@ -126,17 +143,13 @@ def segment_all(words: list[str], vocab: Vocabulary, key: int, dropout: float) -
     outside = np.arange(width) >= np.fromiter(map(len, words), np.int64, n)[:, None]
     part = np.where(outside, vocab.absent, vocab.letter[codes])
     unknown = np.flatnonzero(((part == vocab.absent) & ~outside).any(axis=1))
-    bar, key64 = np.uint64(int(dropout * (1 << 32))), np.uint64(key)
+    bar, keys = int(dropout * (1 << 32)), np.broadcast_to(np.asarray(key, np.uint64), n)
 
     def candidates(a: np.ndarray, b: np.ndarray, place: np.ndarray) -> np.ndarray:
         pair = a * vocab.absent + b
         at = np.searchsorted(vocab.pairs, pair)
         found = (vocab.pairs[at] == pair) & (a < vocab.absent) & (b < vocab.absent)
-        number = np.where(found, vocab.merges[at] + place, NEVER)
-        if bar:
-            draw = (number.view(np.uint64) ^ key64) * np.uint64(MIX) >> np.uint64(29) & np.uint64(0xFFFFFFFF)
-            number[draw < bar] = NEVER
-        return number
+        return np.where(found, vocab.merges[at] + place, NEVER)
 
     columns = np.arange(width)
     agenda = np.full((n, width), NEVER)
@@ -144,7 +157,7 @@ def segment_all(words: list[str], vocab: Vocabulary, key: int, dropout: float) -
     left = np.tile((columns - 1) % width, n)
     right = np.tile((columns + 1) % width, n)
     flat, waiting = part.reshape(-1), agenda.reshape(-1)
-    rows = np.arange(n)
+    rows, step = np.arange(n), 0
     while len(rows):
         i = agenda[rows].argmin(axis=1)
         row = rows * width
@@ -152,6 +165,11 @@ def segment_all(words: list[str], vocab: Vocabulary, key: int, dropout: float) -
         going = best < NEVER
         rows, row, i, best = rows[going], row[going], i[going], best[going]
         here = row + i
+        if bar:
+            lost = dropped(keys[rows], step, bar)
+            waiting[here[lost]] = NEVER
+            row, i, best, here = row[~lost], i[~lost], best[~lost], here[~lost]
+        step += 1
         gone = row + right[here]
         after = right[gone]
         before = left[here]
@@ -166,15 +184,15 @@ def segment_all(words: list[str], vocab: Vocabulary, key: int, dropout: float) -
     ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
     out = [data[x:y] for x, y in zip([0, *ends], ends)]
     for w in unknown.tolist():
-        out[w] = np.array(segment(words[w], vocab, key, dropout), np.int32).tobytes()
+        out[w] = np.array(segment(words[w], vocab, int(keys[w]), dropout), np.int32).tobytes()
     return out
 
 
 class Memory(dict):
-    """Segmentations of the words seen so far under one key; forgets them all when it is full."""
+    """Segmentations without a dropped merge of the words seen so far; forgets them all when it is full."""
 
-    def __init__(self, vocab: Vocabulary, key: int, dropout: float):
-        self.vocab, self.key, self.dropout = vocab, key, dropout
+    def __init__(self, vocab: Vocabulary):
+        self.vocab = vocab
 
     def learn(self, words: set[str]) -> None:
         """Segments the short ones of ``words`` that are not known yet."""
@@ -183,19 +201,18 @@ class Memory(dict):
         new = sorted((w for w in words if w not in self and len(w) <= SHORT), key=len)
         for at in range(0, len(new), TOGETHER):
             part = new[at:at + TOGETHER]
-            self.update(zip(part, segment_all(part, self.vocab, self.key, self.dropout)))
+            self.update(zip(part, segment_all(part, self.vocab, 0, 0)))
 
     def __missing__(self, word: str) -> bytes:
-        return np.array(segment(word, self.vocab, self.key, self.dropout), np.int32).tobytes()
+        return np.array(segment(word, self.vocab, 0, 0), np.int32).tobytes()
 
 
 class Encoder:
-    """Encodes texts; which of the variants each word gets follows from the seed, the text and the word's place."""
+    """Encodes texts. Merges are dropped anew at each place of a word, by the seed, the text, its name and the place."""
 
-    def __init__(self, vocab: Vocabulary, seed: int = 0, dropout: float = DROPOUT, variants: int = VARIANTS):
-        self.seed, self.vocab = seed, vocab
-        self.memories = [Memory(vocab, xxhash.xxh64_intdigest(f"{seed}/{v}"), dropout)
-                         for v in range(variants if dropout else 1)]
+    def __init__(self, vocab: Vocabulary, seed: int = 0, dropout: float = DROPOUT):
+        self.seed, self.vocab, self.dropout = seed, vocab, dropout
+        self.memory = Memory(vocab)
         self.literal = np.array([vocab.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
 
     def words(self, text: str) -> list[str]:
@@ -211,20 +228,48 @@ class Encoder:
                 out += filter(None, part.replace(" ", " " + SPACE).replace("\n", " \n ").split(" "))
         return out
 
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text. New words of all the texts are segmented together."""
-        split = [self.words(t) if t else [] for t in texts]
-        n = len(self.memories)
-        starts = [xxhash.xxh64_intdigest(t, self.seed) % n for t in texts]
-        for v, memory in enumerate(self.memories):
-            memory.learn(set().union(*(words[(v - start) % n::n] for words, start in zip(split, starts))))
-            memory[""] = self.literal
-        out = []
-        for words, start in zip(split, starts):
-            order = islice(cycle(self.memories), start, None)
-            out.append(np.frombuffer(b"".join([m[w] for m, w in zip(order, words)]), np.int32))
+    def keys(self, texts: list[str], names: list[str], counts: list[int]) -> np.ndarray:
+        """A key for every word of the texts."""
+        first = [xxhash.xxh64_intdigest(name, xxhash.xxh64_intdigest(t, self.seed)) for t, name in zip(texts, names)]
+        place = np.arange(sum(counts)) - np.repeat(np.cumsum([0, *counts])[:-1], counts)
+        return mixed(np.repeat(np.array(first, np.uint64), counts) + place.astype(np.uint64) * np.uint64(MIX))
+
+    def with_drops(self, keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether a merge may be dropped in each word; a word has fewer merges than characters."""
+        out, bar = np.zeros(len(keys), bool), int(self.dropout * (1 << 32))
+        left = np.flatnonzero(lengths > 1) if bar else np.empty(0, np.int64)
+        step = 0
+        while len(left):
+            lost = dropped(keys[left], step, bar)
+            out[left[lost]] = True
+            step += 1
+            left = left[~lost & (lengths[left] > step + 1)]
         return out
 
+    def encode_all(self, texts: list[str], names: list[str] | None = None) -> list[np.ndarray]:
+        """The ids of every text. Equal texts with different ``names`` have their own draws."""
+        split = [self.words(t) if t else [] for t in texts]
+        counts = [len(w) for w in split]
+        words = [w for part in split for w in part]
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        keys = self.keys(texts, names or [""] * len(texts), counts)
+        drops = self.with_drops(keys, lengths)
+        self.memory.learn(set(compress(words, ~drops)))
+        self.memory[""] = self.literal
+        ids = [b"" if d else self.memory[w] for w, d in zip(words, drops.tolist())]
+        anew = np.flatnonzero(drops)
+        anew = anew[np.argsort(lengths[anew], kind="stable")]
+        short = int(np.searchsorted(lengths[anew], SHORT, "right"))
+        for at in range(0, short, TOGETHER):
+            part = anew[at:min(at + TOGETHER, short)]
+            chosen = part.tolist()
+            for i, found in zip(chosen, segment_all([words[i] for i in chosen], self.vocab, keys[part], self.dropout)):
+                ids[i] = found
+        for i in anew[short:].tolist():
+            ids[i] = np.array(segment(words[i], self.vocab, int(keys[i]), self.dropout), np.int32).tobytes()
+        ends = np.cumsum([0, *counts]).tolist()
+        return [np.frombuffer(b"".join(ids[x:y]), np.int32) for x, y in zip(ends, ends[1:])]
+
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
 
@@ -239,7 +284,7 @@ def encode(docs: DataFrame, path: str | None = None, seed: int = 0, dropout: flo
 
     ``pieces`` are vocabulary ids; ``lossless`` says that they were decoded back to exactly the same text. With
     ``dropout`` 0 the ids are those of the model's own encoder. Runs with the same seed agree; another seed gives
-    other segmentations. An empty text has no pieces, a null text null ones, and both count as lossless.
+    other segmentations. Documents draw by ``doc_id`` and, if there is one, by the number in ``copy``. An empty text has no pieces, a null text null ones, and both count as lossless.
     """
     vocab = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_path(path)))
 
@@ -249,7 +294,8 @@ def encode(docs: DataFrame, path: str | None = None, seed: int = 0, dropout: flo
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 texts = part.column(1).to_pylist()
-                ids = encoder.encode_all([t or "" for t in texts])
+                names = [f"{i}/{c}" for i, c in zip(part.column(0).to_pylist(), part.column(2).to_pylist())]
+                ids = encoder.encode_all([t or "" for t in texts], names)
                 same = [not t or decode(i, vocab.value) == t for t, i in zip(texts, ids)]
                 ends = np.cumsum([0, *map(len, ids)])
                 starts = pa.array(ends, pa.int32(), mask=np.array([t is None for t in texts] + [False]))
@@ -258,7 +304,8 @@ def encode(docs: DataFrame, path: str | None = None, seed: int = 0, dropout: flo
                      pa.ListArray.from_arrays(starts, np.concatenate(ids)), pa.array(same)],
                     ["doc_id", "n_pieces", "pieces", "lossless"])
 
-    return map_arrow(docs.selectExpr("cast(doc_id as long) doc_id", "text"), work,
+    copy = "copy" if "copy" in docs.columns else "1 as copy"
+    return map_arrow(docs.selectExpr("cast(doc_id as long) doc_id", "text", copy), work,
                      "doc_id long, n_pieces long, pieces array<int>, lossless boolean")
 
 

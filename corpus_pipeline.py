@@ -25,7 +25,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Samples and repeats documents until each source has its share of words."""
-    return mixing.mixed(docs)
+    return mixing.mixed(docs, numbered=True)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

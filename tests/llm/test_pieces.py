@@ -57,3 +57,13 @@ def test_tables(spark):
     assert back == {r[0]: r[1] for r in rows}
     assert pieces.encode(docs.limit(0)).count() == 0
     assert all(np.array(r.pieces or []).size == r.n_pieces for r in got)
+
+
+def test_merges_are_dropped_anew_at_each_place(spark, vocab):
+    ids = pieces.Encoder(vocab, 5, 0.1).encode("readmission " * 4000)
+    text = " ".join(vocab.data[i].decode().replace(" ", "|") for i in ids.tolist())
+    assert len(set(text.split("|"))) > 20
+    whole = pieces.Encoder(vocab, 5, 0.1).encode("of " * 20_000).size / 20_000 - 1
+    assert abs(whole - 0.119) < 0.01  # 0.09 + 0.1 * (0.9 * 0.1 + 0.1 * 2) parts more than one
+    docs = spark.createDataFrame([(1, TEXTS[0] * 9, 1), (1, TEXTS[0] * 9, 2), (2, TEXTS[0] * 9, 1)], "doc_id long, text string, copy int")
+    assert len({tuple(r.pieces) for r in pieces.encode(docs).collect()}) == 3
