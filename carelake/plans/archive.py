@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ def write_partitioned(df: DataFrame, time_col: str, path: str, grain: str = "mon
     return out.groupBy("period").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
-def run_archive_partitioned(spark: SparkSession, root: str, table: str = "admissions", grain: str = "month") -> DataFrame:
-    path = work_dir(spark, f"archive/{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]}/{table}")
-    return write_partitioned(Tables(spark, root).get(table), ARCHIVE_DEFAULTS[table], path, grain)
+def run_archive_partitioned(spark: SparkSession, root: str, table: str | None = None, grain: str = "month") -> DataFrame:
+    """Archive one table, or all of ``ARCHIVE_DEFAULTS`` by their own time columns; returns rows written per period."""
+    base = work_dir(spark, f"archive/{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]}")
+    written = [write_partitioned(Tables(spark, root).get(t), ARCHIVE_DEFAULTS[t], f"{base}/{t}", grain)
+               for t in ([table] if table else ARCHIVE_DEFAULTS)]
+    return reduce(DataFrame.unionByName, written).groupBy("period").agg(F.sum("rows_written").alias("rows_written"))
