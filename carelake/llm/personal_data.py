@@ -77,7 +77,8 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 def mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
     """Known spans and other tokens that look like identifiers, each with the patterns of words around it.
 
-    A pattern is the two words before the mention, lower-cased, with the number of words in the mention.
+    A pattern is the two words before the mention, lower-cased, with the number of words in the mention. It is null
+    where fewer words stand close before the mention.
     """
     taken, out, last = [(s, e, k) for k, s, e in known], [], 0
     spans = list(taken)
@@ -91,9 +92,8 @@ def mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
             spans.append((m.start(), m.end(), None))
     for start, end, kind in sorted(spans, key=lambda s: s[:2]):
         before = text[max(last, start - 80):start].lower().split()[-2:]
-        if len(before) == 2:
-            out.append({"kind": kind, "start": start, "end": end, "instance": text[start:end],
-                        "pattern": f"{before[0]} {before[1]} {min(3, 1 + text.count(' ', start, end))}"})
+        pattern = f"{before[0]} {before[1]} {min(3, 1 + text.count(' ', start, end))}" if len(before) == 2 else None
+        out.append({"kind": kind, "start": start, "end": end, "instance": text[start:end], "pattern": pattern})
     return out
 
 
@@ -112,7 +112,7 @@ def scanned(docs: DataFrame) -> DataFrame:
                 text = t.as_py() or ""
                 found = fixed_spans(text)
                 spans.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
-                around.append(mentions(text, found) if DIGIT.search(text) or found else [])
+                around.append(mentions(text, found) if "@" in text or DIGIT.search(text) else [])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, span),
                                               pa.array(around, mention)], ["doc_id", "text_key", "spans", "mentions"])
 
@@ -146,7 +146,7 @@ def learnt_instances(edges: DataFrame, rounds: int = ROUNDS, support: int = SUPP
 def learnt_spans(scans: DataFrame) -> DataFrame:
     """``text_key, learnt``: the spans that only learnt patterns find, for each different text that has any."""
     flat = scans.select("text_key", F.explode("mentions").alias("m")).select("text_key", "m.*")
-    found = learnt_instances(flat.select("instance", "pattern", "kind"))
+    found = learnt_instances(flat.filter("pattern is not null").select("instance", "pattern", "kind"))
     hits = flat.filter("kind is null").drop("kind").join(found, "instance")
     return hits.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("learnt"))
 

@@ -68,3 +68,15 @@ def test_masking(spark):
     assert rows[100].text == "his member number <CARD> was noted" and rows[100].n_chars == 34
     assert rows[103].text == "write to <EMAIL> or <PHONE>, code XK-99 é" and rows[101].text is None
     assert pd.masked("abcdef", [("ip", 1, 3), ("card", 2, 5)]) == "a<IP>f"
+
+
+def test_learnt_data_is_found_wherever_it_stands(spark):
+    # invented identifiers, as above
+    cards = [f"453914880343{n}" for n in range(1000, 9999) if pd.luhn(f"453914880343{n}")][:12]
+    texts = [f"his member number {c} was noted" for c in [*cards, "XK-88213-Q", "jane@intranet"]]
+    texts += ["XK-88213-Q came back", "a,b,XK-88213-Q,c", "jane@intranet wrote", "see https://example.org/" + "x" * 90 + " XK-88213-Q"]
+    docs = spark.createDataFrame([(i, t, "k", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.spans for r in pd.find(docs).collect()}
+    assert [got[i] for i in range(12, 18)] == ["card:18:28", "card:18:31", "card:0:10", "card:4:14", "card:0:13", "card:115:125"]
+    masked = {r.doc_id: r.text for r in pd.mask(docs).collect()}
+    assert masked[14] == "<CARD> came back" and masked[15] == "a,b,<CARD>,c" and masked[16] == "<CARD> wrote"
