@@ -15,8 +15,6 @@ from carelake.llm.shared import documents, map_arrow, packed
 
 UNKNOWN = "und"
 PER_LANGUAGE = 1000  # labelled documents of each language that a model is fitted on, about
-CONTEXTS = 16384  # contexts of two and three bytes that a model keeps, the most frequent first
-SYMBOLS = 128  # the most frequent bytes; all others count as one
 LETTER = re.compile(rb"[A-Za-z]")
 PIECE = 1 << 18
 
@@ -58,58 +56,54 @@ def gram_counts(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> DataFr
 
 
 class ByteModel:
-    """Code lengths in bits of every symbol after every kept context, for each language.
+    """Code lengths in bits of every byte after the bytes before it, for each language.
 
     A context of three bytes falls back to two, one and none. In a context seen ``n`` times with ``d`` different
-    successors, a symbol seen ``c`` times costs ``-log2(c / (n + d))``; any other costs the escape,
-    ``-log2(d / (n + d))``, and its price in the next shorter context. Counts stay as fitted while scoring.
+    successors, a byte seen ``c`` times costs ``-log2(c / (n + d))``; any other costs the escape, ``-log2(d / (n + d))``,
+    and its price in the next shorter context. Counts stay as fitted while scoring. Only contexts that were seen take
+    memory: for each length, ``tables`` has the seen runs of bytes with their prices, and the contexts with their escapes.
     """
 
-    def __init__(self, langs: np.ndarray, grams: np.ndarray, n: np.ndarray, contexts: int = CONTEXTS):
+    def __init__(self, langs: np.ndarray, grams: np.ndarray, n: np.ndarray):
         self.langs = sorted(set(langs.tolist()))
-        which = np.searchsorted(self.langs, langs)
-        parts = [grams >> s & 255 for s in (24, 16, 8, 0)]
-        common = np.argsort(-np.bincount(parts[3], n, 256), kind="stable")[:SYMBOLS - 1]
-        self.symbol = np.zeros(256, np.int32)
-        self.symbol[common] = np.arange(1, len(common) + 1)
-        a, b, c, x = (self.symbol[p].astype(np.int64) for p in parts)
-        size = len(self.langs)
-        cost = [np.full((1, SYMBOLS, size), np.log2(SYMBOLS), np.float32)]
-        node = np.zeros(SYMBOLS**3, np.int32)
-        every = np.arange(SYMBOLS**3)
-        rows = 1
-        long_codes = [b * SYMBOLS + c, (a * SYMBOLS + b) * SYMBOLS + c]
-        totals = [np.bincount(code, n, SYMBOLS**order) for order, code in zip((2, 3), long_codes)]
-        ranked = np.sort(np.concatenate(totals))[::-1]
-        floor = max(1, ranked[contexts] + 1 if len(ranked) > contexts else 1)
-        for order, code in enumerate([np.zeros_like(x), c, *long_codes]):
-            total = np.bincount(code, n, SYMBOLS**order)
-            kept = np.flatnonzero(total >= (floor if order > 1 else 1))
-            place = np.full(SYMBOLS**order, -1)
-            place[kept] = np.arange(len(kept))
-            use = place[code] >= 0
-            count = np.zeros((len(kept), SYMBOLS, size), np.float32)
-            np.add.at(count, (place[code[use]], x[use], which[use]), n[use])
-            full = every[kept] if order < 3 else kept
-            shorter = np.concatenate(cost)[node[full]]
-            seen, kinds = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
+        which, size = np.searchsorted(self.langs, langs), len(self.langs)
+        self.tables = []
+        for order in range(4):
+            keys, at = np.unique(grams & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+            contexts, of = np.unique(keys >> 8, return_inverse=True)
+            count = np.zeros((len(keys), size), np.float32)
+            np.add.at(count, (at, which), n)
+            seen, kinds = np.zeros((2, len(contexts), size), np.float32)
+            np.add.at(seen, of, count)
+            np.add.at(kinds, of, count > 0)
             with np.errstate(divide="ignore", invalid="ignore"):
-                price = np.where(count > 0, -np.log2(count / (seen + kinds)),
-                                 np.where(seen > 0, -np.log2(kinds / (seen + kinds)), 0) + shorter)
-            cost.append(price.astype(np.float32))
-            ending = place[every % SYMBOLS**order]
-            node = np.where(ending >= 0, rows + ending, node).astype(np.int32)
-            rows += len(kept)
-        self.cost, self.node = np.concatenate(cost).reshape(rows * SYMBOLS, size), node
+                escape = np.where(seen > 0, -np.log2(kinds / (seen + kinds)), 0).astype(np.float32)
+                known = -np.log2(count / (seen + kinds)[of])
+            shorter = np.float32(8)
+            if order:
+                ends, prices = self.tables[-1][:2]
+                shorter = prices[np.searchsorted(ends, keys & (1 << 8 * order) - 1)]
+            price = np.where(count > 0, known, escape[of] + shorter).astype(np.float32)
+            self.tables.append((keys.astype(np.uint32), price, contexts.astype(np.uint32), escape))
 
     def bits(self, text: bytes) -> np.ndarray:
         """Code length of the whole text in each language."""
         total = np.zeros(len(self.langs))
         for i in range(0, len(text), PIECE):
-            before = text[max(0, i - 3):i].rjust(3, b"\n")
-            s = self.symbol[np.frombuffer(before + text[i:i + PIECE], np.uint8)]
-            context = (s[:-3] * SYMBOLS + s[1:-2]) * SYMBOLS + s[2:-1]
-            total += self.cost[self.node[context] * SYMBOLS + s[3:]].sum(0, dtype=np.float64)
+            s = np.frombuffer(text[max(0, i - 3):i].rjust(3, b"\n") + text[i:i + PIECE], np.uint8).astype(np.uint32)
+            left = s[:-3] << 24 | s[1:-2] << 16 | s[2:-1] << 8 | s[3:]
+            for order in reversed(range(4)):
+                keys, price, contexts, escape = self.tables[order]
+                left = left & np.uint32((1 << 8 * (order + 1)) - 1)
+                at = np.minimum(np.searchsorted(keys, left), len(keys) - 1)
+                known = keys[at] == left
+                total += price[at[known]].sum(0, dtype=np.float64)
+                left = left[~known]
+                if not len(left):
+                    break
+                at = np.minimum(np.searchsorted(contexts, left >> 8), len(contexts) - 1)
+                total += escape[at[contexts[at] == left >> 8]].sum(0, dtype=np.float64)
+            total += 8 * len(left)
         return total
 
     def predict(self, text: bytes | None) -> tuple[str, float]:

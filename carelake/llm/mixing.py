@@ -115,15 +115,18 @@ def mix(docs: DataFrame) -> DataFrame:
         (F.col("copies") * F.col("mix_size")).alias("taken"))
 
 
-def mixed(docs: DataFrame, numbered: bool = False) -> DataFrame:
+def mixed(docs: DataFrame, number: str | None = None) -> DataFrame:
     """The documents of the mix, each as often as it is taken. Only narrow rows are shuffled, never texts.
 
-    With ``numbered``, a column ``copy`` counts the rows of each document from 1.
+    The column ``number``, if one is named, counts the rows of each document from 1 and replaces one of that name. Other
+    columns stay, whatever their names. Null and empty texts have no words and stay only as part of complete epochs.
+    Repeated rows are taken alike, texts of any length are taken whole, and an empty table gives an empty result.
     """
     ends = cutoffs(stored(drawn(docs.select("doc_id", "text", "source")).select("doc_id", "source", "mix_size", "mix_key"), "draws"))
     taken = decided(drawn(packed(docs, "doc_id", "text", "source")), ends).filter("copies > 0")
-    rows = taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return rows.select("doc.*", "copy") if numbered else rows.select("doc.*")
+    rows = taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("nth"))
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c != number]
+    return rows.select(*kept, *([F.col("nth").alias(number)] if number else []))
 
 
 def run_mix(spark: SparkSession, root: str) -> DataFrame:

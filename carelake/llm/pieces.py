@@ -14,6 +14,7 @@ import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.llm.shared import documents, map_arrow
 
@@ -279,12 +280,16 @@ def decode(ids: np.ndarray, vocab: Vocabulary) -> str:
     return b"".join(map(vocab.data.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, path: str | None = None, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
+def encode(docs: DataFrame, path: str | None = None, seed: int = 0, dropout: float = DROPOUT,
+           number: str | None = None) -> DataFrame:
     """``doc_id, n_pieces, pieces, lossless`` of every document.
 
     ``pieces`` are vocabulary ids; ``lossless`` says that they were decoded back to exactly the same text. With
     ``dropout`` 0 the ids are those of the model's own encoder. Runs with the same seed agree; another seed gives
-    other segmentations. Documents draw by ``doc_id`` and, if there is one, by the number in ``copy``. An empty text has no pieces, a null text null ones, and both count as lossless.
+    other segmentations. Documents draw by ``doc_id`` and, if one is named, by the column ``number``, so that repeated
+    documents vary; without it, repeated rows get the same pieces. An empty text has no pieces, a null text null ones,
+    and both count as lossless. Texts of any length are encoded whole, other columns are not read, and an empty table
+    gives an empty result.
     """
     vocab = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_path(path)))
 
@@ -304,8 +309,8 @@ def encode(docs: DataFrame, path: str | None = None, seed: int = 0, dropout: flo
                      pa.ListArray.from_arrays(starts, np.concatenate(ids)), pa.array(same)],
                     ["doc_id", "n_pieces", "pieces", "lossless"])
 
-    copy = "copy" if "copy" in docs.columns else "1 as copy"
-    return map_arrow(docs.selectExpr("cast(doc_id as long) doc_id", "text", copy), work,
+    copy = F.col(number) if number else F.lit(1)
+    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text", copy.alias("nth")), work,
                      "doc_id long, n_pieces long, pieces array<int>, lossless boolean")
 
 

@@ -265,12 +265,13 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join(kept) + text[done:], runs
 
 
-def remove(docs: DataFrame, length: int = LENGTH, with_kept: bool = True) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every document, and ``kept`` unless it is not wanted.
+def remove(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, text`` of every document.
 
     Every byte is removed that lies in a string of ``length`` bytes which also starts anywhere else, in the same
-    document or another; all copies go. Null texts count as empty, repeated rows as copies of each other. ``kept`` is
-    what remains, as bytes, since a cut may fall inside a character.
+    document or another; all copies go. Null texts count as empty, repeated rows as copies of each other. ``text`` is
+    what remains, without the characters that a cut goes through; the digest is of all remaining bytes. Texts of any
+    length are searched whole, other columns are not read, and an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), "text")
@@ -289,14 +290,12 @@ def remove(docs: DataFrame, length: int = LENGTH, with_kept: bool = True) -> Dat
             columns = {"doc_id": batch.column(0), "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                        "n_spans": pa.array(runs, pa.int64()),
                        "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())}
-            if with_kept:
-                columns["kept"] = pa.array(kept, pa.binary())
+            columns["text"] = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
     joined = keyed.join(spans.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "spans")
-    return map_arrow(joined, work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-                     + ", kept binary" * with_kept)
+    return map_arrow(joined, work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
 
 
 def run_remove(spark: SparkSession, root: str) -> DataFrame:
-    return remove(documents(spark, root), with_kept=False)
+    return remove(documents(spark, root))

@@ -53,7 +53,7 @@ def test_code_lengths_are_those_of_partial_matching():
     def price(context, symbol):
         follow = [text[i] for i in range(len(text)) if (b"\n\n\n" + text)[i + 3 - len(context):i + 3] == context]
         kinds = len(set(follow))
-        shorter = (lambda: price(context[1:], symbol)) if context else (lambda: 7.0)
+        shorter = (lambda: price(context[1:], symbol)) if context else (lambda: 8.0)
         if not follow:
             return shorter()
         if symbol in follow:
@@ -71,3 +71,11 @@ def test_accuracy_on_held_out_documents(spark, sf001):
     found = language.identify(docs).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out and lang_pred <> 'und'")
     right, every = found.filter("lang = lang_pred").count(), found.filter("lang is not null").count()
     assert every > 100 and right >= 0.97 * every
+
+
+def test_tells_languages_apart_in_other_scripts(spark):
+    """Made-up words from two halves of the same block of letters; all of them share their first byte."""
+    words = [["".join(chr(0x430 + 16 * half + (i * j) % 16) for j in range(1, 6)) for i in range(1, 40)] for half in (0, 1)]
+    rows = [(i, some(" ".join(words[i % 2]), 12, i), ("ru", "uk")[i % 2], 1) for i in range(120)]
+    got = language.identify(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.lang_pred == ("ru", "uk")[r.doc_id % 2] for r in got)

@@ -66,4 +66,5 @@ def test_merges_are_dropped_anew_at_each_place(spark, vocab):
     whole = pieces.Encoder(vocab, 5, 0.1).encode("of " * 20_000).size / 20_000 - 1
     assert abs(whole - 0.119) < 0.01  # 0.09 + 0.1 * (0.9 * 0.1 + 0.1 * 2) parts more than one
     docs = spark.createDataFrame([(1, TEXTS[0] * 9, 1), (1, TEXTS[0] * 9, 2), (2, TEXTS[0] * 9, 1)], "doc_id long, text string, copy int")
-    assert len({tuple(r.pieces) for r in pieces.encode(docs).collect()}) == 3
+    assert len({tuple(r.pieces) for r in pieces.encode(docs, number="copy").collect()}) == 3
+    assert len({tuple(r.pieces) for r in pieces.encode(docs).collect()}) == 2
