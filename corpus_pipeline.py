@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.llm import language, mixing, personal_data, pieces, simhash
 from carelake.llm.shared import documents, stored
 
+COPY = "mix_copy"  # counts the copies of a document in the mix, which are encoded in different ways
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no recognisable language and names the language of the others."""
@@ -25,12 +27,12 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Samples and repeats documents until each source has its share of words."""
-    return mixing.mixed(docs, numbered=True)
+    return mixing.mixed(docs, COPY)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encodes the texts as vocabulary ids."""
-    return pieces.encode(docs)
+    return pieces.encode(docs, number=COPY if COPY in docs.columns else None)
 
 
 STAGES = [("language", known_language), ("near_duplicates", without_near_duplicates),
@@ -38,7 +40,12 @@ STAGES = [("language", known_language), ("near_duplicates", without_near_duplica
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``; each stage's result is stored before the next one reads it."""
+    """All stages over the documents of ``sf_dir``; each stage's result is stored before the next one reads it.
+
+    Documents whose text is null or has no letter go in the first stage. Repeated rows are near duplicates and leave one;
+    rows without an id are kept. Texts are worked on whole, further columns are carried along whatever their names, and
+    an empty table gives an empty result.
+    """
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
