@@ -169,12 +169,12 @@ def record_erasures(audit: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- role-based access
 
 ROLE_TABLES = {
-    "physician": ["patients", "diagnoses", "lab_results", "admissions", "clinical_notes"],
+    "physician": ["patients", "diagnoses", "lab_results", "admissions", "clinical_notes", "imaging_records"],
     "nurse": ["patients", "admissions", "lab_results", "bed_utilization", "vitals_feed"],
     "analyst": ["patients", "admissions", "diagnoses", "lab_results", "billing", "insurance_claims", "appointments",
                 "emergency_visits"],
     "data_engineer": ["*"],
-    "executive": ["billing", "insurance_claims", "bed_utilization"],
+    "executive": ["billing", "insurance_claims", "bed_utilization", "patient_feedback", "staff_schedule"],
     "researcher": ["patients", "diagnoses", "lab_results", "admissions"],
     "billing_staff": ["billing", "insurance_claims", "patients"],
 }
