@@ -60,7 +60,8 @@ def lone_shingles(sets: DataFrame) -> DataFrame:
     """``key, lone``: how many low shingles of each set no other set has.
 
     Shingles are dealt to tasks by hash. Those that several sets of one batch share are known to be common there and
-    are sent on only once, so a passage that very many documents hold makes no large group.
+    are sent on only once, so a passage that very many documents hold makes no large group. The counts go back to as
+    many tasks, packed by the one that adds up a set.
     """
     total = sets.agg(F.sum(F.length("low"))).first()[0] or 0
     count = blocks(total // 8, BUCKET)
@@ -99,10 +100,20 @@ def lone_shingles(sets: DataFrame) -> DataFrame:
         edges = np.flatnonzero(np.r_[True, np.diff(code) != 0])
         least, most = np.minimum.reduceat(key, edges), np.maximum.reduceat(key, edges)
         keys, lone = np.unique(least[least == most], return_counts=True)
-        return pa.table({"key": keys, "lone": lone})
+        home = (keys.view(np.uint64) >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+        order = np.argsort(home, kind="stable")
+        homes, first = np.unique(home[order], return_index=True)
+        packed = lambda x: pa.array([part.tobytes() for part in np.split(x[order], first[1:])][:len(homes)], pa.binary())
+        return pa.table({"home": homes.astype(np.int64), "keys": packed(keys), "times": packed(lone.astype(np.int32))})
+
+    def add(table: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        keys, at = np.unique(joined("keys", np.int64), return_inverse=True)
+        return pa.table({"key": keys, "lone": np.bincount(at, joined("times", np.int32)).astype(np.int64)})
 
     dealt = map_arrow(sets.select("key", "low"), deal, "bucket int, keys binary, times binary, codes binary")
-    return dealt.groupBy("bucket").applyInArrow(judge, "key long, lone long").groupBy("key").agg(F.sum("lone").alias("lone"))
+    counted = dealt.groupBy("bucket").applyInArrow(judge, "home long, keys binary, times binary")
+    return counted.groupBy("home").applyInArrow(add, "key long, lone long")
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -215,7 +226,8 @@ def similar_links(sets: DataFrame) -> DataFrame:
     asking = searched.filter("not near").select(*what, F.lit(True).alias("asks"), own("rows").alias("row"), every("columns").alias("column"))
     asked = searched.filter(F.col("apart") >= F.col("closest") - 1 / MISSING - 1e-9).select(
         *what, F.lit(False).alias("asks"), every("rows").alias("row"), own("columns").alias("column"))
-    found = asking.unionByName(asked).groupBy("cluster", "row", "column").applyInArrow(block_links, "a long, b long")
+    place = F.struct("cluster", "row", "column").alias("place")  # as one value, or all blocks of a cluster share a task
+    found = asking.unionByName(asked).groupBy(place).applyInArrow(block_links, "a long, b long")
     return found.unionByName(met.filter("near and rep <> centre").select(F.col("rep").alias("a"), F.col("centre").alias("b")))
 
 
