@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from carelake.functions.quantiles import exact_percentiles
 from carelake.operators import features as feat
 from carelake.session import input_dir, ship_package
 
@@ -126,9 +127,8 @@ def forest_scores(df: DataFrame, key: str, cols, forest: DataFrame, sample: int
 
 def robust_scales(df: DataFrame, cols) -> DataFrame:
     """``feature, center, spread``: the median and interquartile range of each column."""
-    each = [F.struct(F.lit(c).alias("feature"), F.percentile(F.col(c), 0.5).alias("center"),
-                     (F.percentile(F.col(c), 0.75) - F.percentile(F.col(c), 0.25)).alias("spread")) for c in cols]
-    return df.agg(F.array(*each).alias("scales")).select(F.inline("scales"))
+    rows = [(c, q2, None if q1 is None else q3 - q1) for c, (q1, q2, q3) in exact_percentiles(df, cols, [0.25, 0.5, 0.75]).items()]
+    return df.sparkSession.createDataFrame(rows, "feature string, center double, spread double")
 
 
 def scaled_by(df: DataFrame, key: str, scales: DataFrame) -> DataFrame:

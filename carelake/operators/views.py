@@ -403,7 +403,8 @@ def run_forecast_admissions(spark: SparkSession, root: str) -> DataFrame:
 
 def _kpis(spark, root):
     t = Tables(spark, root)
-    return executive_kpis(t.bed_utilization, t.admissions, t.billing, t.insurance_claims, t.emergency_visits)
+    return executive_kpis(t.bed_utilization, t.admissions, t.billing, t.insurance_claims, t.emergency_visits,
+                          t.patient_feedback.select("feedback_id", "overall_rating").distinct())
 
 
 def run_executive_kpis(spark: SparkSession, root: str) -> DataFrame:
