@@ -130,20 +130,15 @@ def nearest_of_blocks(table: pa.Table, k: int) -> pa.Table:
     return pa.table({c: pa.array([r[i] for r in out], kind) for i, (c, kind) in enumerate(kinds.items())})
 
 
-def impute_from_neighbours(means: DataFrame, size: int, k: int = 5, block: int = BLOCK) -> DataFrame:
-    """``means`` with every missing value set to the mean of the ``k`` nearest patients that have the test.
+def nearest_donors(rows: DataFrame, size: int, k: int) -> DataFrame:
+    """``patient_id, test, donor, distance, value, nth``: the ``k`` nearest donors of each missing value of :func:`in_blocks` rows.
 
-    The distance is Euclidean over the tests that both patients have, times the root of all tests over these; patients
-    that share none take no part, and ties go to the smaller id. A value stays null if nobody can give it. The result
-    is exact: bounds of blocks only rule out what cannot be near enough. They reach the executors whole, one short row
-    for about ``block`` patients.
+    Exact: bounds of blocks only rule out what cannot be near enough. They reach the executors whole, one short row for
+    each block.
     """
-    spark = means.sparkSession
-    checkpoint_dir(spark)
-    rows = in_blocks(means, size, block).checkpoint()
     edge = lambda f: F.array(*[f(F.col("v")[i]) for i in range(size)])
     blocks = rows.groupBy("place", "pattern").agg(F.count("*").alias("count"), edge(F.min).alias("low"), edge(F.max).alias("high"))
-    bounds = spark.sparkContext.broadcast(Bounds(blocks.toArrow()))
+    bounds = rows.sparkSession.sparkContext.broadcast(Bounds(blocks.toArrow()))
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         b = bounds.value
@@ -165,8 +160,18 @@ def impute_from_neighbours(means: DataFrame, size: int, k: int = 5, block: int =
     found = side("asking", True).unionByName(side("asked", False)).groupBy("place").applyInArrow(
         lambda t: nearest_of_blocks(t, k), "patient_id string, test int, donor string, distance double, value double")
     order = Window.partitionBy("patient_id", "test").orderBy("distance", "donor")
-    chosen = found.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k)
-    filled = chosen.groupBy("patient_id").agg(
+    return found.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k)
+
+
+def impute_from_neighbours(means: DataFrame, size: int, k: int = 5, block: int = BLOCK) -> DataFrame:
+    """``means`` with every missing value set to the mean of the ``k`` nearest patients that have the test.
+
+    The distance is Euclidean over the tests that both patients have, times the root of all tests over these; patients
+    that share none take no part, and ties go to the smaller id. A value stays null if nobody can give it.
+    """
+    checkpoint_dir(means.sparkSession)
+    rows = in_blocks(means, size, block).checkpoint()
+    filled = nearest_donors(rows, size, k).groupBy("patient_id").agg(
         F.array(*[F.avg(F.when(F.col("test") == i, F.col("value"))) for i in range(size)]).alias("fill"))
     return rows.select("patient_id", "v").join(filled, "patient_id", "left").select(
         "patient_id", F.array(*[F.coalesce(F.col("v")[i], F.col("fill")[i]) for i in range(size)]).alias("v"))

@@ -23,7 +23,8 @@ from pyspark.sql.window import Window
 
 from carelake.functions.common import DEFAULT_AS_OF, elapsed_days, fractional_years
 from carelake.operators.cleaning import current_patients
-from carelake.session import work_dir
+from carelake.operators.imputation import in_blocks, nearest_donors
+from carelake.session import checkpoint_dir, work_dir
 from carelake.sources.tables import Tables, once
 
 NUMERIC = ["age", "icu_hours", "actual_cost", "length_of_stay"]
@@ -174,34 +175,23 @@ def synthesize(profile: DataFrame, n: int, seed: int = 17, numeric=NUMERIC, cate
     return base.select(F.col("id").alias("synthetic_id"), *cols)
 
 
-def synthetic_privacy(real: DataFrame, synth: DataFrame, numeric=NUMERIC, probes: int = 500, risk_distance: float = 0.5):
-    """Nearest real neighbour of each probe row after standardising; risk share, mean distance and a privacy score."""
-    spark = real.sparkSession
-    st = real.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in numeric]).first()
-
-    def standard(df):
-        return df.select(*[F.coalesce((F.col(c) - (st[c]["m"] or 0.0)) / (st[c]["s"] or 1.0), F.lit(0.0)).alias(c)
-                           for c in numeric])
-
-    probe = standard(synth.orderBy("synthetic_id").limit(probes)).toPandas().to_numpy(dtype=float)
-    shared = spark.sparkContext.broadcast(probe)
+def synthetic_privacy(real: DataFrame, synth: DataFrame, numeric=NUMERIC, risk_distance: float = 0.5):
+    """Distance of every synthetic row to the nearest real one after standardising: its mean, the share of rows that
+    are too near, and a privacy score.
 
-    def nearest(batches):
-        import pandas as pd
-
-        p = shared.value
-        best = np.full(len(p), np.inf)
-        for pdf in batches:
-            x = pdf.to_numpy(dtype=float)
-            if len(x):
-                d = np.sqrt(((p[:, None, :] - x[None, :, :]) ** 2).sum(-1)).min(axis=1)
-                best = np.minimum(best, d)
-        yield pd.DataFrame({"probe": np.arange(len(p)), "d": best})
+    Real rows have one value more than synthetic ones, so each synthetic row looks for the real row to take it from.
+    """
+    checkpoint_dir(real.sparkSession)
+    st = real.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in numeric]).first()
 
-    from carelake.session import ship_package
+    def standard(df, name, last):
+        values = [F.coalesce((F.col(c) - (st[c]["m"] or 0.0)) / (st[c]["s"] or 1.0), F.lit(0.0)).cast("double") for c in numeric]
+        return df.select(name.cast("string").alias("patient_id"), F.array(*values, F.lit(last).cast("double")).alias("v"))
 
-    ship_package(spark)
-    d = standard(real).mapInPandas(nearest, "probe long, d double").groupBy("probe").agg(F.min("d").alias("d"))
+    both = standard(real, -1 - F.monotonically_increasing_id(), 0.0).unionByName(standard(synth, F.col("synthetic_id"), None)).checkpoint()
+    rows = in_blocks(both, len(numeric) + 1).checkpoint()
+    shrink = (len(numeric) / (len(numeric) + 1)) ** 0.5  # distances are stretched for the value that is missing
+    d = nearest_donors(rows, len(numeric) + 1, 1).select((F.col("distance") * shrink).alias("d"))
     g = d.agg(F.avg("d").alias("mean_distance"), (F.count_if(F.col("d") < risk_distance) * 100.0 / F.count(F.lit(1)))
               .alias("risk_pct"))
     score = F.least(F.lit(100.0), 20 * F.col("mean_distance") + 0.8 * (100 - F.col("risk_pct")))
