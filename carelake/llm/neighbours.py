@@ -10,15 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.shared import best, blocks, embeddings, finite_vectors, map_arrow, matrix, top_of_block
+from carelake.llm.shared import best, blocks, embeddings, finite_vectors, map_arrow, matrix, stored, top_of_block
 from carelake.session import ship_package
 
 CURVES = 3
 DIMENSIONS, BITS = 6, 8
-SAMPLE = 4096  # vectors that the segments of the curves and the width of the windows are fitted on
-PROBES = 512  # sampled vectors whose neighbours measure the width
+SAMPLE = 1 << 16  # different vectors that the segments of the curves are fitted on
+PROBES = 512  # queries whose true neighbours in the whole table measure the width of the windows
 RECALL = 0.96  # share of these neighbours that the windows have to hold
-ROWS, QUERIES, SEGMENTS = 4096, 4096, 256  # candidates and queries of one block; most segments of a curve
+ROWS, QUERIES = 4096, 4096  # candidates and queries of one block
+SEGMENT, SEGMENTS = 128, 4096  # fewest vectors of a segment; most segments of a curve
+STEPS = 4  # segments that a window is wide, to either side of the query, unless segments would get too small
 
 
 def hilbert(points: np.ndarray, bits: int) -> np.ndarray:
@@ -47,14 +49,13 @@ def hilbert(points: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass
 class Curves:
-    """The curves' projections and shifts, and what is fitted on the sample: scale, segment limits, window width."""
+    """The curves' projections and shifts, and the scale, fitted on a sample."""
 
     size: int  # components of a vector
     longest: float  # no vector is longer
     planes: np.ndarray = field(init=False)
     shifts: np.ndarray = field(init=False)
     scale: float = 1.0
-    width: float = 1.0
 
     def __post_init__(self) -> None:
         rng = np.random.default_rng(11)
@@ -76,24 +77,46 @@ class Curves:
         places = v @ self.planes / self.scale + self.shifts
         return np.stack([hilbert(np.clip(p * (1 << BITS), 0, (1 << BITS) - 1), BITS) for p in places])
 
-    def fit(self, sample: np.ndarray, k: int, recall: float) -> np.ndarray:
-        """Sets scale and width, and returns the sample's sorted keys, whose quantiles part the segments.
-
-        The width is the share of all vectors, along a curve and to either side of a query, within which at least one
-        curve holds ``recall`` of the true neighbours in the sample.
-        """
-        norm = np.linalg.norm(sample, axis=1)
+    def fit(self, sample: np.ndarray) -> np.ndarray:
+        """Sets the scale and returns the sample's sorted keys: what share of them is smaller tells a place on a curve."""
         self.scale = 6 * float(np.std(sample @ self.planes[0][:-1])) or 1.0
-        there, asked = self.keys(sample, False), self.keys(sample[:PROBES], True)
-        scores = sample[:PROBES] @ sample.T / norm[:PROBES, None]
-        scores[np.arange(len(scores)), np.arange(len(scores))] = -np.inf
-        near = np.argsort(-scores, axis=1)[:, :min(k, len(sample) - 1)]
-        order = np.sort(there, axis=1)
-        apart = [np.abs(np.searchsorted(o, a)[:, None] - np.searchsorted(o, t)[near])
-                 for o, a, t in zip(order, asked, there)]
-        if near.size:
-            self.width = float(np.quantile(np.min(apart, axis=0), recall)) / len(sample)
-        return order
+        return np.sort(self.keys(sample, False), axis=1)
+
+
+def true_neighbours(candidates: DataFrame, ids: np.ndarray, v: np.ndarray, k: int) -> pa.Table:
+    """``query_id, v`` of the ``k`` nearest candidates of a bounded number of queries, from one scan of the table."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                there = matrix(batch.column(1))
+                size = min(v.shape[1], there.shape[1])
+                found = top_of_block(v[:, :size] @ there[:, :size].T, ids, batch.column(0).to_numpy(), k)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
+
+    found = map_arrow(candidates.select("vec_id", "v"), work, "query_id long, vec_id long, score double")
+    return candidates.select("vec_id", "v").join(F.broadcast(best(found, k)), "vec_id").select("query_id", "v").toArrow()
+
+
+def window_width(curves: Curves, order: np.ndarray, candidates: DataFrame, asking: DataFrame, k: int, recall: float) -> float:
+    """Share of the table, along a curve and to either side of a query, that holds ``recall`` of the true neighbours
+    on at least one curve."""
+    probes = asking.orderBy(F.xxhash64("vec_id", F.lit("probe")), "vec_id").limit(PROBES).select("vec_id", "v").toArrow()
+    ids, v = probes.column(0).to_numpy(), matrix(probes.column(1))
+    near = true_neighbours(candidates, ids, v, k)
+    if not len(near):
+        return 0.0
+    by_id = np.argsort(ids)
+    asked = by_id[np.searchsorted(ids[by_id], near.column(0).to_numpy())]
+    pairs = zip(order, curves.keys(v, True), curves.keys(matrix(near.column(1)), False))
+    apart = [np.abs(np.searchsorted(o, a)[asked] - np.searchsorted(o, t)) for o, a, t in pairs]
+    return float(np.quantile(np.min(apart, axis=0), recall)) / order.shape[1]
+
+
+def windows(n: int, width: float) -> tuple[int, int]:
+    """How many segments a curve through ``n`` vectors has, and how many of them a window takes to either side."""
+    most = min(SEGMENTS, blocks(n, SEGMENT))
+    segments = most if width * most <= STEPS else max(1, int(STEPS / width))
+    return segments, int(np.ceil(width * segments))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RECALL) -> DataFrame:
@@ -101,8 +124,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = R
 
     Every vector lies on several Hilbert curves, each through another projection. A curve is cut into segments of
     about equal size, and a query meets the vectors of all segments within a window around its own place; what the
-    windows find is scored exactly and merged. The windows are as wide as a bounded sample of the vectors needs for
-    ``recall``: narrow where vectors form clusters, and a large part of the table where they have no structure.
+    windows find is scored exactly and merged. The windows are as wide as the true neighbours of a bounded number of
+    queries need for ``recall``: narrow where vectors form clusters, and a large part of the table where they have no
+    structure. An empty table, or one without queries, gives no rows; rows that repeat a ``vec_id`` are one candidate.
 
     Vectors that are null, zero, or hold null or non-finite components take no part. Of equal vectors, only the
     ``k + 1`` smallest ids can be among anyone's nearest, so no more are searched. Ties go to the smaller ``vec_id``.
@@ -116,13 +140,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = R
     if not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     curves = Curves(size, longest)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toArrow()
-    order = curves.fit(matrix(sample.column(0)), k, recall)
-    segments = min(SEGMENTS, max(8, blocks(n, ROWS)))
-    cuts = order[:, np.arange(1, segments) * order.shape[1] // segments]
-    reach = int(np.ceil(curves.width * segments))
     same = Window.partitionBy("v").orderBy("vec_id")
-    candidates = usable.withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k + 1)
+    candidates = stored(usable.withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k + 1), "candidates")
+    sample = candidates.filter("nth = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toArrow()
+    order = curves.fit(matrix(sample.column(0)))
+    width = window_width(curves, order, candidates, usable.filter("query"), k, recall)
+    segments, reach = windows(n, width)
+    cuts = [np.unique(o[np.arange(1, segments) * len(o) // segments]) for o in order]
 
     def placed(df: DataFrame, asking: bool) -> DataFrame:
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

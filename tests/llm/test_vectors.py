@@ -76,3 +76,20 @@ def test_hilbert_curve_moves_one_step_at_a_time():
     points = np.array(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1).T
     order = np.argsort(neighbours.hilbert(points, 3))
     assert (np.abs(np.diff(points[order], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_queries_meet_a_small_part_of_clustered_vectors(spark, monkeypatch):
+    """Made-up vectors of equal length in 400 clusters."""
+    rng = np.random.default_rng(4)
+    v = (rng.normal(size=(400, 1, 16)) + rng.normal(size=(400, 60, 16)) * 0.05).reshape(-1, 16)
+    v = (v / np.linalg.norm(v, axis=1)[:, None])[rng.permutation(len(v))]
+    fitted, fit = [], neighbours.windows
+    monkeypatch.setattr(neighbours, "windows", lambda n, width: fitted.append(fit(n, width)) or fitted[0])
+    df = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], SCHEMA)
+    rows = neighbours.nearest(df, F.col("vec_id") % 20 == 0).collect()
+    scores = v[::20] @ v.T
+    scores[np.arange(len(scores)), np.arange(0, len(v), 20)] = -1
+    want = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(r.vec_id in want[r.query_id // 20] for r in rows) >= 0.9 * want.size
+    segments, reach = fitted[0]
+    assert neighbours.CURVES * (2 * reach + 1) / segments < 0.05
