@@ -454,3 +454,40 @@ SELECT g AS gross_revenue, CAST(g - COALESCE(adj, 0) AS DECIMAL(23,2)) AS net_re
        AS collection_rate_pct, ap AS approval_rate_pct, dn AS denial_rate_pct
 FROM b, c
 """
+
+
+# ---------------------------------------------------------------- claims against payments
+
+def claim_payments(claims: DataFrame, billing: DataFrame) -> DataFrame:
+    """What insurers paid on the invoices of each claim beside the approved amount, also where one side is missing."""
+    paid = once(billing, "billing", "claim_id", "insurance_paid").where("claim_id is not null").groupBy("claim_id").agg(
+        F.count("*").alias("invoices"), F.sum("insurance_paid").alias("insurer_paid"))
+    known = once(claims, "insurance_claims", "approved_amount").withColumn("known", F.lit(True))
+    both = known.join(paid, "claim_id", "full").select(
+        "claim_id", "approved_amount", F.coalesce("invoices", F.lit(0)).alias("invoices"),
+        F.coalesce("insurer_paid", F.lit(0).cast("decimal(22,2)")).alias("insurer_paid"), "known")
+    gap = F.col("difference")
+    outcome = (F.when(F.col("known").isNull(), "NO_CLAIM").when(F.col("invoices") == 0, "NO_INVOICE").when(gap.isNull(), "UNDECIDED")
+               .when(gap == 0, "MATCHED").when(gap < 0, "UNDERPAID").otherwise("OVERPAID"))
+    return both.withColumn("difference", F.col("insurer_paid") - F.col("approved_amount")).select(
+        "claim_id", "approved_amount", "invoices", "insurer_paid", "difference", outcome.alias("outcome"))
+
+
+def run_claim_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claim_payments(t.insurance_claims, t.billing)
+
+
+CLAIM_PAYMENT_RECONCILIATION_SQL = """
+WITH c AS (SELECT DISTINCT * FROM insurance_claims), b AS (SELECT DISTINCT * FROM billing WHERE claim_id IS NOT NULL),
+ids AS (SELECT claim_id FROM c UNION SELECT claim_id FROM b),
+r AS (
+  SELECT claim_id, (SELECT MAX(approved_amount) FROM c WHERE c.claim_id = ids.claim_id) AS approved_amount,
+         (SELECT COUNT(*) FROM b WHERE b.claim_id = ids.claim_id) AS invoices,
+         COALESCE((SELECT SUM(insurance_paid) FROM b WHERE b.claim_id = ids.claim_id), 0) AS insurer_paid FROM ids)
+SELECT *, insurer_paid - approved_amount AS difference,
+       CASE WHEN claim_id NOT IN (SELECT claim_id FROM c) THEN 'NO_CLAIM' WHEN invoices = 0 THEN 'NO_INVOICE'
+            WHEN approved_amount IS NULL THEN 'UNDECIDED' WHEN insurer_paid = approved_amount THEN 'MATCHED'
+            WHEN insurer_paid < approved_amount THEN 'UNDERPAID' ELSE 'OVERPAID' END AS outcome
+FROM r
+"""

@@ -7,7 +7,7 @@ import duckdb
 
 TABLES = [
     "hospitals", "patients", "admissions", "diagnoses", "lab_results", "appointments", "billing",
-    "insurance_claims", "emergency_visits", "bed_utilization", "clinical_notes", "vitals_feed",
+    "insurance_claims", "emergency_visits", "bed_utilization", "clinical_notes", "vitals_feed", "imaging_records",
 ]
 
 

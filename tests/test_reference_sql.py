@@ -10,7 +10,7 @@ import pytest
 from tests.oracle import assert_same
 
 MODULES = ["readmission", "disease", "revenue", "appointments", "facilities", "views", "quality", "privacy", "text",
-           "features", "prep", "cleaning", "operations", "synthetic"]
+           "features", "prep", "cleaning", "operations", "synthetic", "journeys"]
 
 
 def _cases():
