@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -162,6 +162,27 @@ def vital_alerts(df: DataFrame, rules=ALERT_RULES) -> DataFrame:
     return out.drop("fires")
 
 
+def alert_episodes(feed: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """A patient's alerts of one type, joined into episodes: the next alert comes at most ``gap_minutes`` later.
+
+    Re-sent messages count once. The worst value is the one farthest beyond the rule's threshold.
+    """
+    once = feed.select("msg_partition", "msg_offset", "msg_timestamp", "msg_key", "msg_value").dropDuplicates(["msg_key", "msg_value"])
+    alerts = vital_alerts(parse_vitals(once)).where("patient_id is not null and event_timestamp is not null")
+    series = ["patient_id", "alert_type", "alert_severity"]
+    moments = alerts.groupBy(*series, "event_timestamp").agg(
+        F.count("*").alias("alerts"), F.max("alert_value").alias("high"), F.min("alert_value").alias("low"))
+    by_time = Window.partitionBy(*series).orderBy("event_timestamp")
+    pause = F.unix_micros("event_timestamp") - F.unix_micros(F.lag("event_timestamp").over(by_time))
+    episodes = moments.withColumn("starts", (pause > gap_minutes * MICROS_PER_MINUTE).cast("int")).withColumn(
+        "episode", F.coalesce(F.sum("starts").over(by_time), F.lit(0)))
+    upper = F.col("alert_type").isin([kind for kind, _, op, _, _ in ALERT_RULES if op == ">"])
+    return episodes.groupBy(*series, "episode").agg(
+        F.min("event_timestamp").alias("episode_start"), F.max("event_timestamp").alias("episode_end"),
+        F.sum("alerts").alias("alerts"), F.max("high").alias("high"), F.min("low").alias("low")).select(
+        *series, "episode_start", "episode_end", "alerts", F.when(upper, F.col("high")).otherwise(F.col("low")).alias("worst_value"))
+
+
 def _window_aggs():
     return [
         F.avg("heart_rate").alias("avg_hr"), F.min("heart_rate").alias("min_hr"), F.max("heart_rate").alias("max_hr"),
@@ -239,6 +260,18 @@ def vitals_source(spark: SparkSession, path: str | None = None, kafka: dict | No
     return reader.parquet(path)
 
 
+def start_portions(spark: SparkSession, path: str, out_path: str, checkpoint: str, most: int = 100_000, once: bool = False,
+                   every: str = "10 seconds"):
+    """Copy landed files into files of at most ``most`` messages each.
+
+    A file stream takes whole files, so a stream that reads these copies one at a time never takes in more, and goes on
+    within a landed file after a stop.
+    """
+    w = vitals_source(spark, path).writeStream.format("parquet").option("maxRecordsPerFile", most).option(
+        "checkpointLocation", checkpoint).option("path", out_path)
+    return _trigger(w, once, every).start()
+
+
 def _trigger(writer, once: bool, every: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
 
@@ -288,9 +321,11 @@ def _job_dirs(spark: SparkSession, root: str, job: str):
 
 
 def run_vitals_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Drain the feed through the ingest stream (available-now trigger) and return the vitals table."""
-    out, ckpt = _job_dirs(spark, root, "vitals_ingest")
-    q = start_ingest(vitals_source(spark, table_path(root, "vitals_feed")), out, ckpt, once=True)
+    """Drain the feed through the ingest stream (available-now trigger), in portions, and return the vitals table."""
+    portions, seen = _job_dirs(spark, root, "vitals_portions")
+    start_portions(spark, table_path(root, "vitals_feed"), portions, seen, once=True).awaitTermination()
+    out, ckpt = _job_dirs(spark, root, "vitals_intake")
+    q = start_ingest(vitals_source(spark, portions), out, ckpt, once=True)
     q.awaitTermination()
     return spark.read.parquet(out).select(*INGEST_COLUMNS)
 
@@ -331,3 +366,7 @@ def run_bedside_critical_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def run_icu_active_alerts(spark: SparkSession, root: str) -> DataFrame:
     return icu_active_alerts(Tables(spark, root).vitals_feed)
+
+
+def run_vital_alert_episodes(spark: SparkSession, root: str, gap_minutes: int = 10) -> DataFrame:
+    return alert_episodes(Tables(spark, root).vitals_feed, gap_minutes)
