@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 TOKEN = re.compile(r"(?<![^\s\"'<>()\[\]{},;])[^\s\"'<>()\[\]{},;0-9@]*+[0-9@][^\s\"'<>()\[\]{},;]*")
 
-ROUNDS = 3  # times that patterns and instances score each other
 SUPPORT = 3  # different known instances that a pattern must have
 SURE = 0.8  # confidence from which a pattern or an instance counts
+SLOTS = 16  # parts of a group of equal texts when learnt spans are joined to it
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -120,26 +121,32 @@ def scanned(docs: DataFrame) -> DataFrame:
     return map_arrow(keyed, work, f"doc_id long, text_key long, spans {SPANS}, mentions {MENTION}")
 
 
-def learnt_instances(edges: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT, sure: float = SURE) -> DataFrame:
+def learnt_instances(edges: DataFrame, support: int = SUPPORT, sure: float = SURE) -> DataFrame:
     """``instance, kind`` that patterns of words discover, from ``instance, pattern, kind`` (kind null: unknown).
 
     Known instances start at 1. A pattern's confidence in a kind is the mean score of its different instances for
     that kind, as long as ``support`` known ones stand behind it; an instance's score is the chance that at least
-    one of its sure patterns is right. Each round spreads the scores one step further over the graph.
+    one of its sure patterns is right. What is found joins the known ones with the score that it was found with, and may
+    make further patterns sure. This goes on until a round finds nothing new; every round is stored.
     """
     seeds = edges.filter("kind is not null").select("instance", "kind").distinct().withColumn("score", F.lit(1.0))
-    graph = edges.select("instance", "pattern").distinct()
+    graph = stored(edges.select("instance", "pattern").distinct(), "pattern-graph")
     size = graph.groupBy("pattern").agg(F.count("*").alias("n"))
-    scores = seeds
-    for _ in range(rounds):
-        backed = graph.join(scores, "instance").groupBy("pattern", "kind").agg(
+    seeds = stored(seeds, "known-instances")
+    found = []
+    while True:
+        known = reduce(DataFrame.unionByName, found, seeds)
+        backed = graph.join(known, "instance").groupBy("pattern", "kind").agg(
             F.sum("score").alias("sum"), F.count("*").alias("backing"))
         trusted = backed.filter(F.col("backing") >= support).join(size, "pattern").select(
             "pattern", "kind", (F.col("sum") / F.col("n")).alias("trust")).filter(F.col("trust") >= sure)
-        fresh = graph.join(trusted, "pattern").join(seeds.select("instance"), "instance", "left_anti").groupBy(
-            "instance", "kind").agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))).alias("score"))
-        scores = seeds.unionByName(fresh.filter(F.col("score") >= sure))
-    return scores.join(seeds.select("instance"), "instance", "left_anti").groupBy("instance").agg(
+        fresh = stored(graph.join(trusted, "pattern").join(known.select("instance"), "instance", "left_anti").groupBy(
+            "instance", "kind").agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))).alias("score")).filter(
+            F.col("score") >= sure), "found-instances")
+        if fresh.isEmpty():
+            break
+        found.append(fresh)
+    return reduce(DataFrame.unionByName, found, seeds.limit(0)).groupBy("instance").agg(
         F.max_by("kind", F.struct("score", "kind")).alias("kind"))
 
 
@@ -151,6 +158,19 @@ def learnt_spans(scans: DataFrame) -> DataFrame:
     return hits.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("learnt"))
 
 
+def with_learnt(rows: DataFrame, learnt: DataFrame) -> DataFrame:
+    """``rows`` (``text_key, slot`` and others) with the spans learnt for their text, null where there are none.
+
+    Very many rows may have the same text, so they lie in ``SLOTS`` parts and the spans, short rows, go to each part.
+    """
+    each = learnt.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+    return rows.join(each, ["text_key", "slot"], "left")
+
+
+def slot() -> F.Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int").alias("slot")
+
+
 def listed(spans: str) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -168,7 +188,7 @@ def find(docs: DataFrame) -> DataFrame:
     A null text counts as empty. Repeated rows each get their own result; an empty table gives an empty one.
     """
     scans = stored(scanned(docs), "personal-data")
-    both = scans.drop("mentions").join(learnt_spans(scans), "text_key", "left")
+    both = with_learnt(scans.select("doc_id", "text_key", "spans", slot()), learnt_spans(scans))
     counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as long) as n_{k}") for k in KINDS]
     every = in_order(F.concat("spans", F.coalesce("learnt", F.expr(f"cast(array() as {SPANS})"))))
     return both.select("doc_id", *counts, F.sha2(listed("spans"), 256).alias("base_sha256"), every.alias("every"),
@@ -192,8 +212,7 @@ def mask(docs: DataFrame) -> DataFrame:
     Learnt spans are joined by text; Spark broadcasts them if they are small.
     """
     learnt = stored(learnt_spans(stored(scanned(docs), "personal-data")), "learnt-spans")
-    given = packed(docs, F.xxhash64("text").alias("text_key")).join(
-        learnt, "text_key", "left").select("doc", "learnt")
+    given = with_learnt(packed(docs, F.xxhash64("text").alias("text_key"), slot()), learnt).select("doc", "learnt")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -80,3 +80,14 @@ def test_learnt_data_is_found_wherever_it_stands(spark):
     assert [got[i] for i in range(12, 18)] == ["card:18:28", "card:18:31", "card:0:10", "card:4:14", "card:0:13", "card:115:125"]
     masked = {r.doc_id: r.text for r in pd.mask(docs).collect()}
     assert masked[14] == "<CARD> came back" and masked[15] == "a,b,<CARD>,c" and masked[16] == "<CARD> wrote"
+
+
+def test_discoveries_lead_to_further_ones(spark):
+    """Made-up names in a chain: the patterns of a group become sure only once the group before it is known."""
+    rows = [("lone", "q", None)]
+    for g in range(7):
+        for pattern in (f"{g}a", f"{g}b", f"{g}c"):
+            rows += [(f"seed-{i}", pattern, "card") for i in range(12 if g else 15)]
+            rows += [(f"{n}-{i}", pattern, None) for n in (g, g + 1) if n for i in range(3)]
+    edges = spark.createDataFrame(rows, "instance string, pattern string, kind string")
+    assert {tuple(r) for r in pd.learnt_instances(edges).collect()} == {(f"{g}-{i}", "card") for g in range(1, 8) for i in range(3)}
