@@ -93,7 +93,7 @@ def check_frames(frames: dict, as_of=DEFAULT_AS_OF) -> dict:
 class _AggregateHub:
     """Serves every check family's counters on a table from one shared aggregate of that table.
 
-    Families ask for named aggregate expressions through ``_agg``. In a suite
+    Families ask for named aggregate expressions through :meth:`agg`. In a suite
     run the hub first records all requests (planning only, nothing runs), then
     builds one aggregate per table and hands each family a projection of it;
     identical aggregate sub-plans are reused, so each table is scanned once.
@@ -103,6 +103,7 @@ class _AggregateHub:
         self.mode = "record"
         self.wanted: dict = {}
         self.shared: dict = {}
+        self.counted: dict = {}  # the same counters as plain rows
 
     def agg(self, table: str, df: DataFrame, named: dict):
         if self.mode == "serve" and table in self.shared:
@@ -117,6 +118,7 @@ class _AggregateHub:
             g = frames[t].agg(*[e.alias(n) for n, e in named.items()])
             row = g.first()
             # the row as JVM literals: a one-row relation with no Python-side data behind it
+            self.counted[t] = row
             return t, frames[t].sparkSession.range(1).select(
                 *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in g.schema.fields])
 
@@ -125,12 +127,7 @@ class _AggregateHub:
         self.mode = "serve"
 
 
-_HUB: _AggregateHub | None = None
-
-
-def _agg(table: str, df: DataFrame, named: dict) -> DataFrame:
-    if _HUB is not None:
-        return _HUB.agg(table, df, named)
+def _own_aggregate(table: str, df: DataFrame, named: dict) -> DataFrame:
     return df.agg(*[e.alias(n) for n, e in named.items()])
 
 
@@ -139,7 +136,7 @@ def _rows(parts):
     return F.inline(F.array(*parts))
 
 
-def not_null_checks(frames: dict, checks=NOT_NULL_CHECKS) -> DataFrame:
+def not_null_checks(frames: dict, checks=NOT_NULL_CHECKS, agg=_own_aggregate) -> DataFrame:
     results = []
     for table in dict.fromkeys(t for t, _, _ in checks):
         if table not in frames:
@@ -148,7 +145,7 @@ def not_null_checks(frames: dict, checks=NOT_NULL_CHECKS) -> DataFrame:
         specs = [(c, lim) for t, c, lim in checks if t == table]
         named = {"_n": F.count(F.lit(1))}
         named.update({f"_z_{c}": F.count_if(F.col(c).isNull()) for c, _ in specs if c in df.columns})
-        g = _agg(table, df, named)
+        g = agg(table, df, named)
         if g is None:
             continue
         parts = []
@@ -165,7 +162,7 @@ def not_null_checks(frames: dict, checks=NOT_NULL_CHECKS) -> DataFrame:
     return _union(results)
 
 
-def unique_checks(frames: dict, checks=UNIQUE_CHECKS) -> DataFrame:
+def unique_checks(frames: dict, checks=UNIQUE_CHECKS, agg=_own_aggregate) -> DataFrame:
     results = []
     for table, c in checks:
         if table not in frames:
@@ -174,7 +171,7 @@ def unique_checks(frames: dict, checks=UNIQUE_CHECKS) -> DataFrame:
         if c not in df.columns:
             g = df.sparkSession.range(1).select(F.lit(None).cast("double").alias("value"), F.lit("FAIL").alias("status"))
         else:
-            g = _agg(table, df, {"_n": F.count(F.lit(1)), f"_d_{c}": F.count_distinct(F.col(c))})
+            g = agg(table, df, {"_n": F.count(F.lit(1)), f"_d_{c}": F.count_distinct(F.col(c))})
             if g is None:
                 continue
             g = g.select((F.col("_n") - F.col(f"_d_{c}")).alias("dup"), F.col(f"_d_{c}").alias("d"))
@@ -186,7 +183,10 @@ def unique_checks(frames: dict, checks=UNIQUE_CHECKS) -> DataFrame:
     return _union(results)
 
 
-def value_set_checks(frames: dict, checks=VALUE_SET_CHECKS, limit: float = VALUE_SET_LIMIT, top: int = 5) -> DataFrame:
+def value_set_checks(frames: dict, checks=VALUE_SET_CHECKS, agg=_own_aggregate, limit: float = VALUE_SET_LIMIT, top: int = 5,
+                     counted=None) -> DataFrame:
+    """Share of values outside their set. ``counted`` holds counters that are known by table: only columns with any such
+    value are then read again for the most frequent ones."""
     results = []
     for table, c, allowed in checks:
         if table not in frames:
@@ -200,23 +200,27 @@ def value_set_checks(frames: dict, checks=VALUE_SET_CHECKS, limit: float = VALUE
                 F.lit(limit).alias("threshold"), F.create_map().cast("map<string,bigint>").alias("top_offenders")))
             continue
         bad = F.col(c).isNotNull() & ~F.col(c).isin(*allowed)
-        g = _agg(table, df, {"_n": F.count(F.lit(1)), f"_vs_{c}": F.count_if(bad)})
+        g = agg(table, df, {"_n": F.count(F.lit(1)), f"_vs_{c}": F.count_if(bad)})
         if g is None:
             continue
         value = rdiv(F.col(f"_vs_{c}"), F.col("_n"), 3, 100)
+        row = g.select(*base, F.when(value <= limit * 100, "PASS").otherwise("FAIL").alias("status"), value.alias("value"),
+                       F.lit(limit).alias("threshold"))
+        none = F.create_map().cast("map<string,bigint>")
+        if counted and not counted[table][f"_vs_{c}"]:
+            results.append(row.withColumn("top_offenders", none))
+            continue
         offenders = (df.where(bad).groupBy(F.col(c).cast("string").alias("k")).agg(F.count(F.lit(1)).alias("cnt"))
                      .orderBy(F.col("cnt").desc(), F.col("k")).limit(top)
                      .agg(F.map_from_entries(F.collect_list(F.struct("k", "cnt"))).alias("m")))
-        row = g.select(*base, F.when(value <= limit * 100, "PASS").otherwise("FAIL").alias("status"), value.alias("value"),
-                       F.lit(limit).alias("threshold"))
         row = row.withColumn("top_offenders", offenders.scalar())
-        row = row.withColumn("top_offenders", F.when(F.col("status") == "PASS", F.create_map().cast(
-            "map<string,bigint>")).otherwise(F.coalesce(F.col("top_offenders"), F.create_map().cast("map<string,bigint>"))))
+        row = row.withColumn("top_offenders", F.when(F.col("status") == "PASS", none).otherwise(
+            F.coalesce(F.col("top_offenders"), none)))
         results.append(row)
     return _union(results)
 
 
-def range_checks(frames: dict, checks=RANGE_CHECKS) -> DataFrame:
+def range_checks(frames: dict, checks=RANGE_CHECKS, agg=_own_aggregate) -> DataFrame:
     results = []
     for table in dict.fromkeys(t for t, *_ in checks):
         if table not in frames:
@@ -232,7 +236,7 @@ def range_checks(frames: dict, checks=RANGE_CHECKS) -> DataFrame:
                           f"_max_{c}": F.max(v), f"_avg_{c}": F.avg(v)})
             if dict(df.dtypes)[c] in ("int", "bigint", "smallint", "tinyint"):
                 named[f"_s_{c}"] = F.sum(F.col(c).cast("bigint"))
-        g = _agg(table, df, named)
+        g = agg(table, df, named)
         if g is None:
             continue
         parts = []
@@ -263,7 +267,7 @@ def _parses(c: str, typed: bool):
                       F.lit(False))
 
 
-def date_format_checks(frames: dict, checks=DATE_CHECKS) -> DataFrame:
+def date_format_checks(frames: dict, checks=DATE_CHECKS, agg=_own_aggregate) -> DataFrame:
     results = []
     for table in dict.fromkeys(t for t, _, _ in checks):
         if table not in frames:
@@ -272,7 +276,7 @@ def date_format_checks(frames: dict, checks=DATE_CHECKS) -> DataFrame:
         specs = [(c, typed) for t, c, typed in checks if t == table]
         named = {"_n": F.count(F.lit(1))}
         named.update({f"_f_{c}": F.count_if(~_parses(c, typed)) for c, typed in specs if c in df.columns})
-        g = _agg(table, df, named)
+        g = agg(table, df, named)
         if g is None:
             continue
         parts = []
@@ -290,7 +294,7 @@ def date_format_checks(frames: dict, checks=DATE_CHECKS) -> DataFrame:
     return _union(results)
 
 
-def pattern_checks(frames: dict, checks=PATTERN_CHECKS) -> DataFrame:
+def pattern_checks(frames: dict, checks=PATTERN_CHECKS, agg=_own_aggregate) -> DataFrame:
     results = []
     for table, c, label, pattern, limit in checks:
         if table not in frames:
@@ -303,7 +307,7 @@ def pattern_checks(frames: dict, checks=PATTERN_CHECKS) -> DataFrame:
                                                            F.lit(None).cast("double").alias("value"),
                                                            F.lit(limit).alias("threshold")))
             continue
-        g = _agg(table, df, {"_n": F.count(F.lit(1)),
+        g = agg(table, df, {"_n": F.count(F.lit(1)),
                              f"_pt_{label}_{c}": F.count_if(~F.coalesce(F.col(c).rlike(pattern), F.lit(False)))})
         if g is None:
             continue
@@ -313,7 +317,7 @@ def pattern_checks(frames: dict, checks=PATTERN_CHECKS) -> DataFrame:
     return _union(results)
 
 
-def mean_drift_checks(frames: dict, checks=MEAN_CHECKS) -> DataFrame:
+def mean_drift_checks(frames: dict, checks=MEAN_CHECKS, agg=_own_aggregate) -> DataFrame:
     results = []
     for table in dict.fromkeys(t for t, *_ in checks):
         if table not in frames:
@@ -322,7 +326,7 @@ def mean_drift_checks(frames: dict, checks=MEAN_CHECKS) -> DataFrame:
         specs = [s for s in checks if s[0] == table]
         named = {"_n": F.count(F.lit(1))}
         named.update({f"_m_{c}": F.avg(F.col(c).cast("double")) for _, c, _, _ in specs if c in df.columns})
-        g = _agg(table, df, named)
+        g = agg(table, df, named)
         if g is None:
             continue
         parts = []
@@ -359,30 +363,26 @@ def run_suites(frames: dict, as_of=DEFAULT_AS_OF) -> DataFrame:
     The counters of every check on a table come from one shared aggregate of
     that table; only the top offending values need their own grouped queries.
     """
-    global _HUB
     cf = check_frames(frames, as_of)
-    _HUB = _AggregateHub()
-    try:
-        for family in (not_null_checks, unique_checks, value_set_checks, range_checks, date_format_checks,
-                       pattern_checks, mean_drift_checks):
-            family(cf)
-        _HUB.build(cf)
-        return _suite_rows(cf)
-    finally:
-        _HUB = None
-
-
-def _suite_rows(cf: dict) -> DataFrame:
+    hub = _AggregateHub()
+    for family in (not_null_checks, unique_checks, value_set_checks, range_checks, date_format_checks, pattern_checks,
+                   mean_drift_checks):
+        family(cf, agg=hub.agg)
+    hub.build(cf)
+    return _suite_rows(cf, hub)
+
+
+def _suite_rows(cf: dict, hub: _AggregateHub) -> DataFrame:
     common = ["table_name", "check_name", "column_name", "status", "value", "threshold"]
-    nn = not_null_checks(cf).select(*common, F.lit(None).cast("string").alias("details"))
-    uq = unique_checks(cf).select(*common, F.lit(None).cast("string").alias("details"))
-    vs = value_set_checks(cf).select(*common, F.to_json("top_offenders").alias("details"))
-    rg = range_checks(cf).select(*common, F.to_json(F.struct("min_value", "max_value", "mean_value", "violations"))
+    nn = not_null_checks(cf, agg=hub.agg).select(*common, F.lit(None).cast("string").alias("details"))
+    uq = unique_checks(cf, agg=hub.agg).select(*common, F.lit(None).cast("string").alias("details"))
+    vs = value_set_checks(cf, agg=hub.agg, counted=hub.counted).select(*common, F.to_json("top_offenders").alias("details"))
+    rg = range_checks(cf, agg=hub.agg).select(*common, F.to_json(F.struct("min_value", "max_value", "mean_value", "violations"))
                                  .alias("details"))
-    dt = date_format_checks(cf).select(*common[:5], F.lit(None).cast("double").alias("threshold"),
+    dt = date_format_checks(cf, agg=hub.agg).select(*common[:5], F.lit(None).cast("double").alias("threshold"),
                                        F.lit(None).cast("string").alias("details"))
-    pt = pattern_checks(cf).select(*common, F.lit(None).cast("string").alias("details"))
-    md = mean_drift_checks(cf).select(*common[:5], F.col("expected").alias("threshold"),
+    pt = pattern_checks(cf, agg=hub.agg).select(*common, F.lit(None).cast("string").alias("details"))
+    md = mean_drift_checks(cf, agg=hub.agg).select(*common[:5], F.col("expected").alias("threshold"),
                                       F.to_json(F.struct("deviation_pct")).alias("details"))
     return _union([nn, uq, vs, rg, dt, pt, md])
 

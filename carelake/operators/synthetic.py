@@ -4,9 +4,9 @@ The profile is a handful of aggregates (moments, percentiles, null rates,
 category frequencies, pairwise correlations). Generation runs on
 ``spark.range`` with hash-seeded normal draws correlated through a Cholesky
 factor and clipped to the 5th-95th percentile; categories are drawn
-independently from their frequencies. Privacy compares a bounded probe of
-synthetic rows with every real row (the probe is broadcast, the real table is
-scanned); fidelity is the two-sample Kolmogorov-Smirnov statistic per column.
+independently from their frequencies. Privacy compares every synthetic row with
+the nearest real one, and rows that are too near are not shared; fidelity is the
+two-sample Kolmogorov-Smirnov statistic per column.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from carelake.sources.tables import Tables, once
 
 NUMERIC = ["age", "icu_hours", "actual_cost", "length_of_stay"]
 CATEGORICAL = ["gender", "insurance_plan_type", "admission_type", "ward"]
+RISK_DISTANCE = 0.5  # standard units; a synthetic row nearer than this to a real one may give it away
 
 
 def profile_input(admissions: DataFrame, patients: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -175,9 +176,8 @@ def synthesize(profile: DataFrame, n: int, seed: int = 17, numeric=NUMERIC, cate
     return base.select(F.col("id").alias("synthetic_id"), *cols)
 
 
-def synthetic_privacy(real: DataFrame, synth: DataFrame, numeric=NUMERIC, risk_distance: float = 0.5):
-    """Distance of every synthetic row to the nearest real one after standardising: its mean, the share of rows that
-    are too near, and a privacy score.
+def nearest_real(real: DataFrame, synth: DataFrame, numeric=NUMERIC) -> DataFrame:
+    """``synthetic_id, distance``: how far each synthetic row is from the nearest real one after standardising.
 
     Real rows have one value more than synthetic ones, so each synthetic row looks for the real row to take it from.
     """
@@ -191,14 +191,44 @@ def synthetic_privacy(real: DataFrame, synth: DataFrame, numeric=NUMERIC, risk_d
     both = standard(real, -1 - F.monotonically_increasing_id(), 0.0).unionByName(standard(synth, F.col("synthetic_id"), None)).checkpoint()
     rows = in_blocks(both, len(numeric) + 1).checkpoint()
     shrink = (len(numeric) / (len(numeric) + 1)) ** 0.5  # distances are stretched for the value that is missing
-    d = nearest_donors(rows, len(numeric) + 1, 1).select((F.col("distance") * shrink).alias("d"))
-    g = d.agg(F.avg("d").alias("mean_distance"), (F.count_if(F.col("d") < risk_distance) * 100.0 / F.count(F.lit(1)))
-              .alias("risk_pct"))
+    return nearest_donors(rows, len(numeric) + 1, 1).select(
+        F.col("patient_id").cast("long").alias("synthetic_id"), (F.col("distance") * shrink).alias("distance"))
+
+
+def privacy_score(distances: DataFrame, risk_distance: float = RISK_DISTANCE) -> DataFrame:
+    """Mean distance to the nearest real row, the share of synthetic rows that are too near, and a score from both."""
+    g = distances.agg(F.avg("distance").alias("mean_distance"), F.try_divide(
+        F.count_if(F.col("distance") < risk_distance) * 100.0, F.count(F.lit(1))).alias("risk_pct"))
     score = F.least(F.lit(100.0), 20 * F.col("mean_distance") + 0.8 * (100 - F.col("risk_pct")))
     return g.select("mean_distance", "risk_pct", score.alias("privacy_score"),
                     F.when(score > 50, "PASS").otherwise("FAIL").alias("privacy_status"))
 
 
+def synthetic_privacy(real: DataFrame, synth: DataFrame, numeric=NUMERIC, risk_distance: float = RISK_DISTANCE) -> DataFrame:
+    """The :func:`privacy_score` of every synthetic row against every real one."""
+    return privacy_score(nearest_real(real, synth, numeric), risk_distance)
+
+
+def shareable(real: DataFrame, profile: DataFrame, n: int, path: str, risk_distance: float = RISK_DISTANCE, most: int = 10) -> DataFrame:
+    """About ``n`` synthetic rows with their ``distance``, none nearer than ``risk_distance`` to a real one.
+
+    Rows that are too near are left out. A second draw, sized by the share that was kept in the first, makes up for them;
+    it has at most ``most`` times ``n`` rows, so where real rows lie everywhere fewer rows come back, or none. Both draws
+    are stored under ``path``.
+    """
+    spark, kept, wanted, first = real.sparkSession, 0, n, 0
+    for draw in range(2):
+        rows = synthesize(profile, wanted, seed=17 + draw).withColumn("synthetic_id", F.col("synthetic_id") + first)
+        far = nearest_real(real, rows).where(F.col("distance") >= risk_distance)
+        rows.join(far, "synthetic_id").write.mode("overwrite").parquet(f"{path}/draw={draw}")
+        kept = spark.read.parquet(f"{path}/draw={draw}").count()
+        first = wanted
+        wanted = min(most * n, -(-(n - kept) * n // kept)) if kept else most * n
+        if kept == n:
+            return spark.read.parquet(f"{path}/draw=0")
+    return spark.read.parquet(f"{path}/draw=0", f"{path}/draw=1")
+
+
 def synthetic_fidelity(real: DataFrame, synth: DataFrame, numeric=NUMERIC, grid: int = 1000) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic per column on a pooled quantile grid; fidelity = (1 - mean) x 100."""
     parts = []
@@ -221,15 +251,15 @@ def synthetic_fidelity(real: DataFrame, synth: DataFrame, numeric=NUMERIC, grid:
 
 
 def run_synthetic_patients(spark: SparkSession, root: str) -> DataFrame:
-    """Synthesize as many rows as the real profile input, store them and their privacy and fidelity scores."""
+    """About as many synthetic rows as real ones, none too near to a real one, stored with their privacy and fidelity scores."""
     t = Tables(spark, root)
     real = profile_input(t.admissions, t.patients).persist()
     profile = synthesizer_profile(real)
-    synth = synthesize(profile, real.count())
     base = work_dir(spark, "synthetic/" + hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12])
-    synth.write.mode("overwrite").parquet(base + "/rows")
+    far = shareable(real, profile, real.count(), base + "/draws")
+    privacy_score(far).write.mode("overwrite").parquet(base + "/privacy")
+    far.drop("distance").write.mode("overwrite").parquet(base + "/rows")
     stored = spark.read.parquet(base + "/rows")
-    synthetic_privacy(real, stored).write.mode("overwrite").parquet(base + "/privacy")
     synthetic_fidelity(real, stored).write.mode("overwrite").parquet(base + "/fidelity")
     real.unpersist()
     return stored

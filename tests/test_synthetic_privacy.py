@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from carelake.operators import synthetic
+from carelake.sources.tables import Tables
 
 
 def test_every_row_is_compared_with_all_real_ones(spark):
@@ -17,3 +18,13 @@ def test_every_row_is_compared_with_all_real_ones(spark):
     nearest = np.sqrt(((z(synth)[:, None] - z(real)) ** 2).sum(-1)).min(1)
     assert nearest[-1] == 0 and got.mean_distance == pytest.approx(nearest.mean())
     assert got.risk_pct == pytest.approx(100 * (nearest < 0.5).mean()) and got.risk_pct > 0
+
+
+def test_shared_rows_keep_their_distance(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    real = synthetic.profile_input(t.admissions, t.patients).persist()
+    far = synthetic.shareable(real, synthetic.synthesizer_profile(real), 300, str(tmp_path)).persist()
+    assert 200 < far.count() < 400 and far.select("synthetic_id").distinct().count() == far.count()
+    score = synthetic.synthetic_privacy(real, far).first()
+    assert score.risk_pct == 0 and score.privacy_status == "PASS"
+    assert score.mean_distance == pytest.approx(synthetic.privacy_score(far).first().mean_distance)
