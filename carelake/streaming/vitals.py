@@ -294,10 +294,12 @@ def start_alerts(stream: DataFrame, out_path: str, checkpoint: str, notify=None,
     alerts = vital_alerts(readings(stream))
 
     def sink(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
-        critical = batch.where(F.col("alert_severity") == "CRITICAL").count()
-        if critical and notify is not None:
-            notify(batch_id, critical)
+        folder = f"{out_path.rstrip('/')}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        if notify is not None:  # counted in what was written, so that the messages are parsed once
+            critical = batch.sparkSession.read.schema(batch.schema).parquet(folder).where(F.col("alert_severity") == "CRITICAL").count()
+            if critical:
+                notify(batch_id, critical)
 
     w = alerts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(w, once, every).start()
