@@ -50,3 +50,12 @@ def test_window_stream_matches_batch(spark):
     closed = batch.join(emitted.select("window_start", "patient_id"), ["window_start", "patient_id"], "left_semi").select(
         *batch.columns)
     assert emitted.exceptAll(closed).count() == 0 and closed.exceptAll(emitted).count() == 0
+
+
+def test_alert_run_takes_landed_files_together(spark, tmp_path):
+    """Small files of one landing are one micro-batch, not one after the other."""
+    _feed(spark).repartition(4).write.parquet(str(tmp_path / "vitals_feed.parquet"))
+    vitals.run_vitals_stream_alerts(spark, str(tmp_path))
+    stored, _ = vitals._job_dirs(spark, str(tmp_path), "vitals_alerts")
+    assert spark.read.parquet(stored).select("batch_id").distinct().count() == 1
+    assert spark.read.parquet(stored).where(F.col("alert_type") == "CRITICAL_TACHYCARDIA").count() == 4
