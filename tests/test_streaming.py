@@ -59,3 +59,11 @@ def test_alert_run_takes_landed_files_together(spark, tmp_path):
     stored, _ = vitals._job_dirs(spark, str(tmp_path), "vitals_alerts")
     assert spark.read.parquet(stored).select("batch_id").distinct().count() == 1
     assert spark.read.parquet(stored).where(F.col("alert_type") == "CRITICAL_TACHYCARDIA").count() == 4
+
+
+def test_window_run_counts_overlapping_files_whole(spark, tmp_path):
+    """Landed files that cover the same time: no reading is late, so every window equals the batch."""
+    _feed(spark).repartition(4).write.parquet(str(tmp_path / "vitals_feed.parquet"))
+    got = vitals.run_vitals_stream_windows(spark, str(tmp_path))
+    batch = vitals.vitals_windows(vitals.readings(_feed(spark))).select(*got.columns)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
