@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -105,60 +106,100 @@ class Bounds:
         reach = most[order[enough]] if enough < len(order) else np.inf
         return use[least <= reach * (1 + 1e-9)]
 
-
-def nearest_of_blocks(table: pa.Table, k: int) -> pa.Table:
-    """``patient_id, test, donor, distance, value``: the ``k`` nearest donors in one block for each patient that asks."""
-    asks = np.array(table.column("asks").to_pylist(), bool)
-    ids, v = np.array(table.column("patient_id").to_pylist(), object), _values(table.column("v"))
-    test = table.column("place").combine_chunks().field("test")[0].as_py()
-    x, y = v[asks], v[~asks]
-    names, others = ids[asks], ids[~asks]
-    total, shared = np.zeros((len(x), len(y))), np.zeros((len(x), len(y)))
-    for i in range(v.shape[1]):
-        apart = (x[:, i, None] - y[:, i]) ** 2
-        known = ~np.isnan(apart)
-        total += np.where(known, apart, 0)
-        shared += known
-    with np.errstate(divide="ignore", invalid="ignore"):
-        distance = np.where(shared > 0, np.sqrt(total * (v.shape[1] / shared)), np.inf)
-    out = []
-    for i, row in enumerate(distance):
-        close = np.flatnonzero(row <= np.partition(row, min(k, len(row)) - 1)[min(k, len(row)) - 1]) if len(row) else []
-        best = sorted((row[j], others[j], y[j, test]) for j in close if np.isfinite(row[j]))[:k]
-        out += [(names[i], test, donor, d, value) for d, donor, value in best]
-    kinds = {"patient_id": pa.string(), "test": pa.int32(), "donor": pa.string(), "distance": pa.float64(), "value": pa.float64()}
-    return pa.table({c: pa.array([r[i] for r in out], kind) for i, (c, kind) in enumerate(kinds.items())})
+    def edges(self, x: np.ndarray, i: int, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances of the rows ``x`` of block ``i`` to the nearest and the farthest point of the blocks ``use``."""
+        size = self.low.shape[1]
+        shared = self.pattern[use] & self.pattern[i]
+        least, most = np.zeros((len(x), len(use))), np.zeros((len(x), len(use)))
+        for test in range(size):
+            both = np.flatnonzero(shared >> test & 1)
+            below, above = self.low[use[both], test] - x[:, test, None], x[:, test, None] - self.high[use[both], test]
+            least[:, both] += np.maximum(0, np.maximum(below, above)) ** 2
+            most[:, both] += np.minimum(below, above) ** 2
+        scale = size / (shared[:, None] >> np.arange(size) & 1).sum(1)
+        return least * scale, most * scale
+
+
+def nearest_of_block(table: pa.Table, k: int, donors: bool) -> pa.Table:
+    """What the rows that ask find in one block, as ``ASK`` rows with the ``k``-th distance, or as ``FOUND`` rows."""
+    table = table.take(pc.sort_indices(table.column("patient_id"), null_placement="at_start"))  # ties go to smaller ids
+    asks = table.column("test").is_valid().to_numpy(zero_copy_only=False)
+    asking, asked = table.filter(pa.array(asks)), table.filter(pa.array(~asks))
+    v = _values(table.column("v"))
+    x, y, tests = v[asks], v[~asks], asking.column("test").to_numpy().astype(int)
+    known = ~np.isnan(y).all(0) if len(y) else np.zeros(v.shape[1], bool)  # patients of a block have the same tests
+    row, other, far = [], [], []
+    for start in range(0, len(x) if len(y) else 0, 512):
+        part = x[start:start + 512]
+        total, shared = np.zeros((len(part), len(y))), (~np.isnan(part) & known).sum(1)
+        for i in np.flatnonzero(known):
+            total += np.where(np.isnan(part[:, i, None]), 0, (part[:, i, None] - y[:, i]) ** 2)
+        n = min(k, len(y))
+        near, who = np.nonzero(total <= np.partition(total, n - 1)[:, n - 1, None])
+        order = np.lexsort((who, total[near, who], near))
+        near, who = near[order], who[order]
+        first = np.arange(len(near)) - np.searchsorted(near, near) < n
+        near, who = near[first], who[first]
+        row.append(near + start)
+        other.append(who)
+        far.append(np.sqrt(total[near, who] * (v.shape[1] / shared[near])))
+    row, other, far = (np.concatenate([*c, np.empty(0, kind)]) for c, kind in ((row, int), (other, int), (far, float)))
+    if donors:
+        return pa.table({"patient_id": asking.column("patient_id").take(pa.array(row)), "test": pa.array(tests[row], pa.int32()),
+                         "donor": asked.column("patient_id").take(pa.array(other)), "distance": far, "value": y[other, tests[row]]})
+    reach = np.full(len(x), np.inf)
+    if len(y) >= k:
+        reach = far.reshape(-1, k)[:, -1]
+    return asking.select(["patient_id", "v", "place", "test"]).append_column("reach", pa.array(reach))
+
+
+ASK = "patient_id string, v array<double>, place long, test int, reach double"
+FOUND = "patient_id string, test int, donor string, distance double, value double"
 
 
 def nearest_donors(rows: DataFrame, size: int, k: int) -> DataFrame:
     """``patient_id, test, donor, distance, value, nth``: the ``k`` nearest donors of each missing value of :func:`in_blocks` rows.
 
-    Exact: bounds of blocks only rule out what cannot be near enough. They reach the executors whole, one short row for
-    each block.
+    A patient first asks one close block, which tells how far the ``k``-th donor can be at most, and then every block that
+    begins within that distance. So the result is exact. The blocks' bounds reach the executors whole, one short row each.
     """
     edge = lambda f: F.array(*[f(F.col("v")[i]) for i in range(size)])
     blocks = rows.groupBy("place", "pattern").agg(F.count("*").alias("count"), edge(F.min).alias("low"), edge(F.max).alias("high"))
     bounds = rows.sparkSession.sparkContext.broadcast(Bounds(blocks.toArrow()))
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         b = bounds.value
-        at = {p: i for i, p in enumerate(b.place.tolist())}
+        at, near = {p: i for i, p in enumerate(b.place.tolist())}, {}
         for batch in batches:
-            for place in batch.column(0).to_pylist():
-                i = at[place]
-                for test in (t for t in range(size) if not b.pattern[i] >> t & 1):
-                    near = b.place[b.near(i, test, k)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(near), place)), pa.array(np.full(len(near), test, np.int32)), pa.array(near)],
-                        ["asking", "test", "asked"])
-
-    open_blocks = rows.where(F.col("pattern") < (1 << size) - 1).select("place").distinct()
-    pairs = open_blocks.mapInArrow(plan, "asking long, test int, asked long").checkpoint()
-    meeting = F.struct("asking", "test", "asked").alias("place")
-    side = lambda by, asks: rows.withColumnRenamed("place", by).join(pairs, by).select(
-        meeting, "patient_id", "v", F.lit(asks).alias("asks"))
-    found = side("asking", True).unionByName(side("asked", False)).groupBy("place").applyInArrow(
-        lambda t: nearest_of_blocks(t, k), "patient_id string, test int, donor string, distance double, value double")
+            v, place, test, reach = _values(batch.column(1)), *(batch.column(c).to_numpy(zero_copy_only=False) for c in (2, 3, 4))
+            order = np.lexsort((test, place))
+            for mine in np.split(order, np.flatnonzero(np.diff(place[order]) | np.diff(test[order])) + 1) if len(order) else []:
+                i, t = at[place[mine[0]]], int(test[mine[0]])
+                if (i, t) not in near:
+                    near = {(i, t): b.near(i, t, k)}  # rows come block by block
+                use = near[i, t]
+                for part in np.array_split(mine, -(-len(mine) * len(use) // 1_000_000)) if len(use) else []:
+                    least, most = b.edges(v[part], i, use)
+                    if np.isnan(reach[part[0]]):
+                        row, to = np.arange(len(part)), np.where(b.count[use] >= k, most, np.inf).argmin(1)
+                    else:
+                        row, to = np.nonzero(least <= reach[part, None] ** 2 * (1 + 1e-9))
+                    yield pa.RecordBatch.from_arrays([*batch.take(pa.array(part[row])).columns, pa.array(b.place[use[to]])],
+                                                     [*batch.schema.names, "asked"])
+
+    def meet(asks: DataFrame, donors: bool) -> DataFrame:
+        sent = asks.repartition("place").sortWithinPartitions("place", "test").mapInArrow(choose, ASK + ", asked long").checkpoint()
+        parts = sent.groupBy("asked").agg(F.ceil(F.count("*") / (16 * BLOCK)).cast("int").alias("parts"))
+        asking = sent.join(parts, "asked").withColumn("part", F.pmod(F.xxhash64("patient_id"), "parts").cast("int")).drop("parts", "reach")
+        asked = rows.select("patient_id", "v", "place").join(parts.withColumnRenamed("asked", "place"), "place").select(
+            F.col("place").alias("asked"), "patient_id", "v", "place", F.lit(None).cast("int").alias("test"),
+            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        return asking.unionByName(asked).groupBy("asked", "part").applyInArrow(
+            lambda t: nearest_of_block(t, k, donors), FOUND if donors else ASK)
+
+    missing = F.filter(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.get("v", i).isNull())
+    asks = rows.select("patient_id", "v", "place", F.explode(missing).alias("test"), F.lit(float("nan")).alias("reach"))
+    found = meet(meet(asks, False), True)
     order = Window.partitionBy("patient_id", "test").orderBy("distance", "donor")
     return found.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k)
 

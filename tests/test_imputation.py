@@ -62,3 +62,22 @@ def test_lab_table(spark, folder, request):
     got = imputation.run_knn_impute_labs(spark, root)
     assert got.columns == ["patient_id", "hba1c", "creatinine", "bun", "wbc", "hemoglobin"]
     same(got.select("patient_id", F.array(*got.columns[1:]).alias("v")).collect(), slow_impute(rows))
+
+
+def test_a_patient_asks_few_blocks(spark):
+    """Made-up rows, spread evenly over three tests; each patient that lacks the fourth meets few of the others."""
+    means = spark.range(40_000).select(F.col("id").cast("string").alias("patient_id"), F.array(
+        *[F.rand(i) for i in range(3)], F.when(F.col("id") % 2 == 0, F.lit(1.0))).alias("v"))
+    rows = imputation.in_blocks(means, 4, 100).checkpoint()
+    asked, find = spark.sparkContext.accumulator(0), imputation.nearest_of_block
+
+    def counted(table, k, donors):
+        asked.add(table.num_rows - table.column("test").null_count if donors else 0)
+        return find(table, k, donors)
+
+    imputation.nearest_of_block = counted
+    try:
+        assert imputation.nearest_donors(rows, 4, 5).count() == 20_000 * 5
+    finally:
+        imputation.nearest_of_block = find
+    assert 20_000 <= asked.value < 20_000 * 12
