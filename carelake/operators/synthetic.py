@@ -176,16 +176,21 @@ def synthesize(profile: DataFrame, n: int, seed: int = 17, numeric=NUMERIC, cate
     return base.select(F.col("id").alias("synthetic_id"), *cols)
 
 
+def _standard(real: DataFrame, numeric):
+    """For each column, its value in standard units of the real rows; 0 where it is null."""
+    st = real.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in numeric]).first()
+    return [F.coalesce((F.col(c) - (st[c]["m"] or 0.0)) / (st[c]["s"] or 1.0), F.lit(0.0)).cast("double") for c in numeric]
+
+
 def nearest_real(real: DataFrame, synth: DataFrame, numeric=NUMERIC) -> DataFrame:
     """``synthetic_id, distance``: how far each synthetic row is from the nearest real one after standardising.
 
     Real rows have one value more than synthetic ones, so each synthetic row looks for the real row to take it from.
     """
     checkpoint_dir(real.sparkSession)
-    st = real.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in numeric]).first()
+    values = _standard(real, numeric)
 
     def standard(df, name, last):
-        values = [F.coalesce((F.col(c) - (st[c]["m"] or 0.0)) / (st[c]["s"] or 1.0), F.lit(0.0)).cast("double") for c in numeric]
         return df.select(name.cast("string").alias("patient_id"), F.array(*values, F.lit(last).cast("double")).alias("v"))
 
     both = standard(real, -1 - F.monotonically_increasing_id(), 0.0).unionByName(standard(synth, F.col("synthetic_id"), None)).checkpoint()
@@ -195,6 +200,13 @@ def nearest_real(real: DataFrame, synth: DataFrame, numeric=NUMERIC) -> DataFram
         F.col("patient_id").cast("long").alias("synthetic_id"), (F.col("distance") * shrink).alias("distance"))
 
 
+def beyond_shared_cells(real: DataFrame, synth: DataFrame, distance: float, numeric=NUMERIC) -> DataFrame:
+    """The synthetic rows without those that share a cell with a real row, where any two rows are nearer than ``distance``."""
+    side = distance / len(numeric) ** 0.5 * (1 - 1e-9)
+    cell = F.array(*[F.floor(v / side) for v in _standard(real, numeric)])
+    return synth.withColumn("cell", cell).join(real.select(cell.alias("cell")).distinct(), "cell", "left_anti").drop("cell")
+
+
 def privacy_score(distances: DataFrame, risk_distance: float = RISK_DISTANCE) -> DataFrame:
     """Mean distance to the nearest real row, the share of synthetic rows that are too near, and a score from both."""
     g = distances.agg(F.avg("distance").alias("mean_distance"), F.try_divide(
@@ -219,7 +231,7 @@ def shareable(real: DataFrame, profile: DataFrame, n: int, path: str, risk_dista
     spark, kept, wanted, first = real.sparkSession, 0, n, 0
     for draw in range(2):
         rows = synthesize(profile, wanted, seed=17 + draw).withColumn("synthetic_id", F.col("synthetic_id") + first)
-        far = nearest_real(real, rows).where(F.col("distance") >= risk_distance)
+        far = nearest_real(real, beyond_shared_cells(real, rows, risk_distance)).where(F.col("distance") >= risk_distance)
         rows.join(far, "synthetic_id").write.mode("overwrite").parquet(f"{path}/draw={draw}")
         kept = spark.read.parquet(f"{path}/draw={draw}").count()
         first = wanted

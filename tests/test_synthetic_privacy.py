@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.operators import synthetic
 from carelake.sources.tables import Tables
@@ -28,3 +29,15 @@ def test_shared_rows_keep_their_distance(spark, sf001, tmp_path):
     score = synthetic.synthetic_privacy(real, far).first()
     assert score.risk_pct == 0 and score.privacy_status == "PASS"
     assert score.mean_distance == pytest.approx(synthetic.privacy_score(far).first().mean_distance)
+
+
+def test_rows_in_the_cell_of_a_real_one_need_no_search(spark):
+    """Made-up rows: most synthetic ones lie in the midst of real ones, where no distance has to be looked up."""
+    names = synthetic.NUMERIC
+    frame = lambda n, seed, wide: spark.range(n).select(F.col("id").alias("synthetic_id"), *[
+        (F.rand(seed + i) * wide).alias(c) for i, c in enumerate(names)])
+    real, synth = frame(30_000, 1, 1.0).persist(), frame(2_000, 9, 1.1).persist()
+    left = synthetic.beyond_shared_cells(real, synth, 1.0).select("synthetic_id")
+    near = synthetic.nearest_real(real, synth).where("distance < 1")
+    dropped = synth.select("synthetic_id").exceptAll(left)
+    assert dropped.exceptAll(near.select("synthetic_id")).count() == 0 and 0 < left.count() < 1_000
