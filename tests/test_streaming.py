@@ -67,3 +67,14 @@ def test_window_run_counts_overlapping_files_whole(spark, tmp_path):
     got = vitals.run_vitals_stream_windows(spark, str(tmp_path))
     batch = vitals.vitals_windows(vitals.readings(_feed(spark))).select(*got.columns)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_ingest_shares_one_file_among_tasks(spark, tmp_path):
+    """The messages of a single landed file are written by several tasks, each hospital in one file."""
+    feed = _feed(spark).withColumn("msg_value", F.regexp_replace(
+        "msg_value", '"H1"', F.concat(F.lit('"H'), F.col("msg_offset") % 20, F.lit('"'))))
+    feed.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    vitals.start_ingest(vitals.vitals_source(spark, str(tmp_path / "feed")), str(tmp_path / "out"), str(tmp_path / "seen"),
+                        once=True).awaitTermination()
+    files = [f.rsplit("/", 1)[1] for f in spark.read.parquet(str(tmp_path / "out")).inputFiles()]
+    assert len(files) == 20 and len({f.split("-")[1] for f in files}) > 1
