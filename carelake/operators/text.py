@@ -39,9 +39,17 @@ def _text(col: str = "clinical_text") -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 
 
+def letter_first(pattern: str) -> str:
+    """The same pattern, but it looks at a word's first letter before the word boundary, which takes far longer to test."""
+    words = re.fullmatch(r"\\b\(\?:([^()\[\]]+)\)\\b", pattern)
+    if words and all(re.match(r"[A-Za-z](?![?*{])", w) for w in words[1].split("|")):
+        return f"(?=[{''.join(sorted({w[0].lower() for w in words[1].split('|')}))}]){pattern}"
+    return pattern
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All non-overlapping matches of a case-blind pattern, in order (empty for empty text)."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(FLAGS + pattern), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.regexp_extract_all(text, F.lit(FLAGS + letter_first(pattern)), F.lit(0)), F.array().cast("array<string>"))
 
 
 SPAN_TYPE = "array<struct<s: int, e: int, t: string>>"
@@ -60,18 +68,19 @@ def spans(text_sql: str, pattern: str) -> Column:
     running offset, so the regex work is done once per row. The expression is
     written as SQL text: building it takes one parser call instead of many.
     """
-    p = sql_literal(FLAGS + pattern)
+    p = sql_literal(FLAGS + letter_first(pattern))
     return F.expr(
+        f"IF(NOT {text_sql} RLIKE {p}, CAST(array() AS {SPAN_TYPE}), "
         f"aggregate(filter(arrays_zip(transform(split({text_sql}, {p}, -1), x -> length(x)), "
         f"coalesce(regexp_extract_all({text_sql}, {p}, 0), array())), z -> z['1'] IS NOT NULL), "
         f"named_struct('pos', 0, 'out', CAST(array() AS {SPAN_TYPE})), "
         f"(acc, z) -> named_struct('pos', acc.pos + z['0'] + length(z['1']), 'out', concat(acc.out, array(named_struct("
-        f"'s', acc.pos + z['0'], 'e', acc.pos + z['0'] + length(z['1']), 't', z['1'])))), acc -> acc.out)")
+        f"'s', acc.pos + z['0'], 'e', acc.pos + z['0'] + length(z['1']), 't', z['1'])))), acc -> acc.out))")
 
 
 def cue_spans(text_sql: str, cues=NEGATION_CUES) -> Column:
     """Every occurrence of every cue (overlapping cues kept, e.g. 'no' inside 'no evidence of')."""
-    return F.flatten(F.array(*[spans(text_sql, r"\b" + c.replace(" ", r"\s+") + r"\b") for c in cues]))
+    return F.flatten(F.array(*[spans(text_sql, r"\b(?:" + c.replace(" ", r"\s+") + r")\b") for c in cues]))
 
 
 def _notes(notes: DataFrame, *cols: str) -> DataFrame:
@@ -155,15 +164,22 @@ def _has_word(text: Column, kw: str) -> Column:
 
 def icd_suggestions(text: Column, codebook=ICD_CODEBOOK, k: int = 5) -> Column:
     """Array of (code, score) for kept codes, best first, ties in codebook order, at most ``k``."""
-    cands = []
-    for order, (code, _desc, keywords, threshold) in enumerate(codebook):
-        found = sum(F.when(_has_word(text, kw), 1).otherwise(0) for kw in keywords)
-        n = len(keywords)
-        # score >= threshold decided on integers: found * 100 >= threshold% * n
-        kept = (found > 0) & (found * 100 >= F.lit(round(threshold * 100)) * n)
-        cands.append(F.struct((-found / F.lit(float(n))).alias("neg"), F.lit(order).alias("ord"), F.lit(code).alias("code"),
-                              (found / F.lit(float(n))).alias("score"), kept.alias("kept")))
-    ranked = F.array_sort(F.filter(F.array(*cands), lambda c: c["kept"]))
+    def candidates(lowered):
+        rows = []
+        for order, (code, _desc, keywords, threshold) in enumerate(codebook):
+            # the regex only runs where the plain substring occurs
+            found = sum(F.when(F.contains(lowered, F.lit(kw.lower())) & text.rlike(FLAGS + _keyword(kw)), 1).otherwise(0)
+                        for kw in keywords)
+            rows.append(F.struct(found.alias("found"), F.lit(len(keywords)).alias("n"), F.lit(round(threshold * 100)).alias("percent"),
+                                 F.lit(order).alias("ord"), F.lit(code).alias("code")))
+        return F.array(*rows)
+
+    # each keyword is looked up once, in a text lower-cased once
+    counted = F.flatten(F.transform(F.array(F.lower(text)), candidates))
+    # score >= threshold decided on integers: found * 100 >= threshold% * n
+    kept = F.filter(counted, lambda c: (c["found"] > 0) & (c["found"] * 100 >= c["percent"] * c["n"]))
+    ranked = F.array_sort(F.transform(kept, lambda c: F.struct(
+        (-c["found"] / c["n"].cast("double")).alias("neg"), c["ord"], c["code"], (c["found"] / c["n"].cast("double")).alias("score"))))
     return F.slice(ranked, 1, k)
 
 
