@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +54,31 @@ def test_scores_every_open_record_and_agrees_in_reruns(spark, sf001, short_train
         assert models.score_stays(path, unseen).where("score is null").count() == 0
     finally:
         spark.conf.unset("spark.carelake.output.dir")
+
+
+def test_features_are_computed_for_the_discharges_of_the_day_only(spark, monkeypatch, tmp_path):
+    """Made-up stays: B and C end on the day, and D has not ended."""
+    table = lambda rows, columns: spark.createDataFrame(rows, columns)
+    tables = SimpleNamespace(
+        admissions=table([("A", "p1", "2024-06-29"), ("B", "p2", "2024-06-30"), ("C", None, "2024-06-30"), ("D", "p1", None)],
+                         "admission_id string, patient_id string, discharge_date string"),
+        patients=table([("p1",), ("p2",)], "patient_id string"),
+        diagnoses=table([("A", 1), ("B", 2), ("B", 3)], "admission_id string, diagnosis_id int"),
+        lab_results=table([("C", 4), ("D", 5), (None, 6)], "admission_id string, result_id int"))
+    seen = []
+
+    def features(*given):
+        seen.extend(sorted(str(r[0]) for r in df.collect()) for df in given[:4])
+        return given[0].select("admission_id")
+
+    monkeypatch.setattr(models, "Tables", lambda *_: tables)
+    monkeypatch.setattr(models, "readmission_model", lambda *_: "")
+    monkeypatch.setattr(models.feat, "readmission_features", features)
+    monkeypatch.setattr(models, "score_readmission", lambda _, rows: rows)
+    spark.conf.set("spark.carelake.output.dir", str(tmp_path))
+    try:
+        scored = models.run_daily_readmission_scoring(spark, "tables", "2024-06-30").collect()
+    finally:
+        spark.conf.unset("spark.carelake.output.dir")
+    assert seen == [["B", "C"], ["p2"], ["B", "B"], ["C"]]
+    assert sorted(r.admission_id for r in scored) == ["B", "C"]
